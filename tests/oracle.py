@@ -20,6 +20,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
