@@ -235,7 +235,7 @@ def tune_classifier(spark: SparkSession, root: str, folds: int = 2,
             .addGrid(idf.minDocFreq, list(min_doc_freq)).build())
     evaluator = MulticlassClassificationEvaluator(labelCol="label_index", metricName="accuracy")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=2, seed=7)
+                        foldCol="fold", numFolds=folds, parallelism=2, seed=7)
     try:
         cv_model = cv.fit(rows)
     finally:
