@@ -53,19 +53,34 @@ def sentences(text) -> Column:
     return F.regexp_extract_all(col_(text), F.lit(SENTENCE), 0)
 
 
-def sentence_score(sentence, lexicon: InlineLexicon) -> Column:
-    """Unclamped sum of word weights, negator-flipped, of one sentence."""
-    words = letter_words(sentence)
+def previous_items(arr) -> Column:
+    """The array shifted right by one: null, then every element but the last."""
+    a = col_(arr)
+    return F.concat(F.array(F.lit(None).cast("string")), F.slice(a, 1, F.greatest(F.size(a) - 1, F.lit(0))))
+
+
+def words_score(words, lexicon: InlineLexicon) -> Column:
+    """Unclamped sum of word weights of a sentence's lower-cased words, negator-flipped.
+
+    ``words`` should be a column reference: it is read twice (the words and
+    their predecessors) and passed to ``zip_with`` as an argument, so it is
+    computed once per row and not once per word.
+    """
     weights = lexicon.weight_map()
     negators = lexicon.negator_array()
 
-    def term_value(word, i):
+    def value(word, previous):
         weight = F.coalesce(F.try_element_at(weights, word), F.lit(0))
-        previous = F.get(words, i - 1)
-        flipped = F.when((i > 0) & F.array_contains(negators, previous), -weight).otherwise(weight)
-        return flipped
+        negated = F.coalesce(F.array_contains(negators, previous), F.lit(False))
+        return F.when(negated, -weight).otherwise(weight)
+
+    values = F.zip_with(col_(words), previous_items(words), value)
+    return F.aggregate(values, F.lit(0), lambda acc, v: acc + v)
 
-    return F.aggregate(F.transform(words, term_value), F.lit(0), lambda acc, v: acc + v)
+
+def sentence_score(sentence, lexicon: InlineLexicon) -> Column:
+    """Unclamped score of one sentence (convenience form of ``words_score``)."""
+    return words_score(letter_words(sentence), lexicon)
 
 
 def score_to_class(score) -> Column:
@@ -89,8 +104,9 @@ def longest_sentence(text) -> Column:
 def post_class(text, lexicon: InlineLexicon) -> Column:
     """Class 0..4 of a post: that of its longest sentence; null for null text or no sentence.
 
-    Only the longest sentence is scored, so the cost is one regex pass over
-    the text plus one word pass over a single sentence.
+    Only the longest sentence is scored.  DataFrame callers should prefer
+    ``operators.sentiment.with_sentiment``, which materialises the
+    intermediate arrays as columns so each is computed once per row.
     """
     best = longest_sentence(text)
     return F.when(best.isNotNull(), score_to_class(sentence_score(best, lexicon)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeropinion.functions.text import ascii_words, col_
+from aeropinion.operators.guards import filter_computed
 from aeropinion.operators.lookups import MAX_INLINE_WATCH_TERMS, watch_term_words
 from aeropinion.sources.tables import LookupTooLarge, collect_bounded
 
@@ -24,16 +25,29 @@ def inline_terms(watch_terms: DataFrame) -> list[tuple[str, list[str]]]:
     return sorted({(r.brand, tuple(sorted(r.words))) for r in rows})
 
 
-def brands_named(text, terms: list[tuple[str, Sequence[str]]]) -> Column:
-    """Sorted distinct brands whose terms all occur among the text's words; [] for null text."""
+def brands_in_words(words, terms: list[tuple[str, Sequence[str]]]) -> Column:
+    """Sorted distinct brands whose terms all occur in ``words`` (a distinct word array).
+
+    The watch list is unrolled into one test per term, so ``words`` (best a
+    column reference) is read directly and not re-evaluated per term.
+    """
     if not terms:
         return F.array().cast("array<string>")
-    literal = F.array(*[F.struct(F.lit(b).alias("brand"),
-                                 F.array(*[F.lit(w) for w in words]).alias("words"))
-                        for b, words in terms])
-    words = F.array_distinct(ascii_words(text))
-    hits = F.filter(literal, lambda t: F.size(F.array_except(t["words"], words)) == 0)
-    return F.array_sort(F.array_distinct(F.transform(hits, lambda t: t["brand"])))
+    w = col_(words)
+    tests = []
+    for brand, term_words in terms:
+        if len(term_words) == 1:
+            hit = F.array_contains(w, F.lit(term_words[0]))
+        else:
+            needed = F.array(*[F.lit(x) for x in term_words])
+            hit = F.size(F.array_intersect(w, needed)) == len(term_words)
+        tests.append(F.when(hit, F.lit(brand)))
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*tests))))
+
+
+def brands_named(text, terms: list[tuple[str, Sequence[str]]]) -> Column:
+    """Sorted distinct brands named by a text; [] for null text."""
+    return brands_in_words(F.array_distinct(ascii_words(text)), terms)
 
 
 def with_brands(df: DataFrame, watch_terms: DataFrame, text_col: str = "text",
@@ -46,7 +60,9 @@ def with_brands(df: DataFrame, watch_terms: DataFrame, text_col: str = "text",
     """
     if inline is not False:
         try:
-            return df.withColumn(out, brands_named(text_col, inline_terms(watch_terms)))
+            terms = inline_terms(watch_terms)
+            staged = df.withColumn("_words", F.array_distinct(ascii_words(text_col)))
+            return staged.withColumn(out, brands_in_words("_words", terms)).drop("_words")
         except LookupTooLarge:
             if inline:
                 raise
@@ -67,9 +83,18 @@ def _with_brands_by_join(df, watch_terms, text_col, id_cols, out):
     return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>")))
 
 
+def naming_a_brand(df: DataFrame, brands_col: str = "brands") -> DataFrame:
+    """Rows whose ``brands`` array is non-empty.
+
+    The brand array is computed once; see ``operators.guards``.
+    """
+    return filter_computed(df, F.size(F.col(brands_col)) > 0)
+
+
 def explode_brands(df: DataFrame, brands_col: str = "brands", out: str = "brand") -> DataFrame:
     """One row per (row, brand); rows naming no brand disappear."""
-    return df.withColumn(out, F.explode(col_(brands_col))).drop(brands_col)
+    exploded = df.withColumn(out, F.explode_outer(col_(brands_col))).drop(brands_col)
+    return exploded.filter(F.col(out).isNotNull())
 
 
 def tag_brand_mentions(posts: DataFrame, watch_terms: DataFrame, text_col: str = "text",

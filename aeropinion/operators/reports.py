@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeropinion.functions.text import letter_tokens, strip_repost_prefix, trim_space
+from aeropinion.operators.guards import filter_computed
 
 
 def share_within(df: DataFrame, group_cols: list[str], count_col: str = "n_posts",
@@ -41,8 +42,8 @@ def opinion_counts(scored: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataF
     ``scored`` carries ``brands`` (array) and ``sentiment``; a post counts once
     per brand it names; posts with null sentiment are left out.
     """
-    rows = (scored.filter(F.col("sentiment").isNotNull())
-            .select(F.explode("brands").alias("brand"), "sentiment", *extra_keys))
+    rows = filter_computed(scored, F.col("sentiment").isNotNull()) \
+        .select(F.explode_outer("brands").alias("brand"), "sentiment", *extra_keys)
     counts = rows.groupBy("brand", "sentiment", *extra_keys).agg(F.count(F.lit(1)).alias("n_posts"))
     return share_within(counts, ["brand"])
 
@@ -50,7 +51,7 @@ def opinion_counts(scored: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataF
 def brand_daily_mentions(tagged: DataFrame) -> DataFrame:
     """Per brand and UTC date of ``created_at``: posts, distinct users, reposts."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
-    rows = tagged.select(F.explode("brands").alias("brand"), day.alias("day"), "status_id",
+    rows = tagged.select(F.explode_outer("brands").alias("brand"), day.alias("day"), "status_id",
                          "user_id", "retweet_of_status_id")
     return rows.groupBy("brand", "day").agg(
         F.count_distinct("status_id").alias("n_posts"),
@@ -59,7 +60,7 @@ def brand_daily_mentions(tagged: DataFrame) -> DataFrame:
 
 
 def top_hashtags(tagged: DataFrame, k: int = 10) -> DataFrame:
-    tags = tagged.select(F.explode("brands").alias("brand"),
+    tags = tagged.select(F.explode_outer("brands").alias("brand"),
                          F.explode(F.array_distinct(F.transform("hashtags", F.lower))).alias("hashtag"))
     counts = tags.groupBy("brand", "hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
     top = top_k_per_group(counts, ["brand"], [F.desc("n_posts"), F.asc("hashtag")], k)
@@ -84,7 +85,7 @@ def top_posters(posts: DataFrame, n: int = 20) -> DataFrame:
 
 
 def language_mix(tagged: DataFrame) -> DataFrame:
-    rows = tagged.select(F.explode("brands").alias("brand"), "lang")
+    rows = tagged.select(F.explode_outer("brands").alias("brand"), "lang")
     counts = rows.groupBy("brand", "lang").agg(F.count(F.lit(1)).alias("n_posts"))
     return share_within(counts, ["brand"])
 
@@ -92,7 +93,7 @@ def language_mix(tagged: DataFrame) -> DataFrame:
 def sentiment_by_location(scored: DataFrame) -> DataFrame:
     loc = F.col("location")
     sanitised = loc.isNotNull() & (loc != "?") & loc.contains(",")
-    rows = scored.filter(sanitised & F.col("sentiment").isNotNull())
+    rows = filter_computed(scored, sanitised & F.col("sentiment").isNotNull())
     return (rows.groupBy(trim_space("location").alias("place"), "sentiment")
             .agg(F.count(F.lit(1)).alias("n_posts")))
 
@@ -117,8 +118,9 @@ def negative_terms(scored: DataFrame, stop_words: list[str], k: int = 20) -> Dat
     stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
     words = F.array_distinct(F.filter(letter_tokens(strip_repost_prefix("text")),
                                       lambda w: ~F.array_contains(stop, w)))
-    rows = (scored.filter(F.col("sentiment") == "NEGATIVE")
-            .select(F.explode("brands").alias("brand"), F.explode(words).alias("word")))
+    rows = (filter_computed(scored, F.col("sentiment") == "NEGATIVE")
+            .select(F.explode_outer("brands").alias("brand"), F.explode_outer(words).alias("word"))
+            .filter(F.col("word").isNotNull()))
     counts = rows.groupBy("brand", "word").agg(F.count(F.lit(1)).alias("n_posts"))
     top = top_k_per_group(counts, ["brand"], [F.desc("n_posts"), F.asc("word")], k)
     return top.select("brand", "rank", "word", "n_posts")

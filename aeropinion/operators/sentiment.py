@@ -32,8 +32,12 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     if inline is not False:
         try:
             lex = inline_lexicon(lexicon)
-            cls = S.post_class(scored_text, lex)
-            return (df.withColumn(class_col, cls.cast("int"))
+            # Stage the longest sentence and its words as columns so each is
+            # computed once per row before the word-level functions read them.
+            staged = (df.withColumn("_best", S.longest_sentence(scored_text))
+                      .withColumn("_words", letter_words("_best")))
+            cls = F.when(F.col("_best").isNotNull(), S.score_to_class(S.words_score("_words", lex)))
+            return (staged.withColumn(class_col, cls.cast("int")).drop("_best", "_words")
                     .withColumn(sentiment_col, S.class_to_sentiment(F.col(class_col))))
         except LookupTooLarge:
             if inline:
@@ -69,9 +73,10 @@ def sentence_rows(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     lex = inline_lexicon(lexicon)
     scored_text = strip_repost_prefix(text_col) if strip_prefix else F.col(text_col)
     exploded = df.select(*id_cols, F.posexplode(S.sentences(scored_text)).alias("pos0", "sentence"))
-    score = S.sentence_score(F.col("sentence"), lex)
-    return (exploded.select(*id_cols, (F.col("pos0") + 1).cast("int").alias("pos"), "sentence",
-                            F.length("sentence").cast("int").alias("n_chars"),
-                            score.cast("int").alias("score"))
+    staged = exploded.withColumn("_words", letter_words("sentence"))
+    score = S.words_score("_words", lex)
+    return (staged.select(*id_cols, (F.col("pos0") + 1).cast("int").alias("pos"), "sentence",
+                          F.length("sentence").cast("int").alias("n_chars"),
+                          score.cast("int").alias("score"))
             .withColumn("class", S.score_to_class(F.col("score")).cast("int"))
             .withColumn("sentiment", S.class_to_sentiment(F.col("class"))))

@@ -14,7 +14,7 @@ from aeropinion.functions import text as T
 from aeropinion.functions.sampling import md5_keep
 from aeropinion.operators import reports
 from aeropinion.operators.brands import tag_brand_mentions as _tag_brand_mentions
-from aeropinion.operators.brands import with_brands
+from aeropinion.operators.brands import naming_a_brand, with_brands
 from aeropinion.operators.deliveries import current_deliveries
 from aeropinion.operators.deliveries import dedupe_statuses as _dedupe_statuses
 from aeropinion.operators.lookups import load_stopwords, stop_word_list
@@ -35,8 +35,7 @@ def english_brand_posts(spark: SparkSession, root: str, *columns: str) -> DataFr
     """
     cur = posts(spark, root, "lang", "text", *columns)
     kept = cur.filter((F.col("lang") == "en") & F.col("text").isNotNull() & (F.col("text") != ""))
-    tagged = with_brands(kept, read_table(spark, root, "watch_terms"))
-    tagged = tagged.filter(F.size("brands") > 0)
+    tagged = naming_a_brand(with_brands(kept, read_table(spark, root, "watch_terms")))
     return with_sentiment(tagged, read_table(spark, root, "lexicon"))
 
 
@@ -170,8 +169,7 @@ FROM counts"""
 def tagged_posts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """Current posts (any language) naming at least one brand, with ``brands``."""
     cur = posts(spark, root, "text", *columns)
-    tagged = with_brands(cur, read_table(spark, root, "watch_terms"))
-    return tagged.filter(F.size("brands") > 0)
+    return naming_a_brand(with_brands(cur, read_table(spark, root, "watch_terms")))
 
 
 def brand_daily_mentions(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +304,7 @@ def approx_distinct_users_by_brand(spark: SparkSession, root: str, rsd: float =
     The sketch is mergeable, so the hot brand is pre-aggregated per partition.
     """
     tagged = tagged_posts(spark, root, "user_id")
-    rows = tagged.select(F.explode("brands").alias("brand"), "user_id")
+    rows = tagged.select(F.explode_outer("brands").alias("brand"), "user_id")
     return rows.groupBy("brand").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"))
 
@@ -314,7 +312,7 @@ def approx_distinct_users_by_brand(spark: SparkSession, root: str, rsd: float =
 def approx_text_length_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Median, p90 and p99 of post length per brand from a mergeable quantile sketch."""
     tagged = tagged_posts(spark, root).filter(F.col("text").isNotNull())
-    rows = tagged.select(F.explode("brands").alias("brand"), F.length("text").alias("n"))
+    rows = tagged.select(F.explode_outer("brands").alias("brand"), F.length("text").alias("n"))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("brand").agg(q.alias("q")).select(
         "brand", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"),

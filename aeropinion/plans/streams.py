@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from aeropinion import schemas
 from aeropinion.operators.brands import with_brands
+from aeropinion.operators.guards import filter_computed
 from aeropinion.operators.sentiment import with_sentiment
 from aeropinion.plans import sql as Q
 from aeropinion.plans.training import complaint_model_path
@@ -210,9 +211,9 @@ def sentiment_stream_from_queue(spark: SparkSession, root: str, max_files: int |
 def stream_brand_counts_from_queue(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "queue-brand-counts")
     scored = J.scored_messages(read_table_stream(spark, root, "queue_messages"), read_table(spark, root, "lexicon"))
-    tagged = with_brands(scored.filter(F.col("sentiment").isNotNull()), read_table(spark, root, "watch_terms"),
-                         inline=True)
-    counts = tagged.select(F.explode("brands").alias("brand"), "sentiment") \
+    tagged = with_brands(filter_computed(scored, F.col("sentiment").isNotNull()),
+                         read_table(spark, root, "watch_terms"), inline=True)
+    counts = tagged.select(F.explode_outer("brands").alias("brand"), "sentiment") \
         .groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_messages"))
     base = f"{run}/totals"
     _finish(J.run_available(counts, f"{run}/checkpoint", output_mode="update",

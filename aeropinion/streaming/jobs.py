@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aeropinion.functions import text as T
 from aeropinion.operators import classifier as C
-from aeropinion.operators.brands import with_brands
+from aeropinion.operators.brands import naming_a_brand, with_brands
+from aeropinion.operators.guards import filter_computed
 from aeropinion.operators.sentiment import with_sentiment
 from aeropinion.sources.queue import decode_messages
 from aeropinion.sources.training_lines import LABEL_CODES
@@ -34,8 +35,7 @@ def english(df: DataFrame, nonempty: bool = True) -> DataFrame:
 
 
 def brand_posts(df: DataFrame, watch_terms: DataFrame) -> DataFrame:
-    tagged = with_brands(df, watch_terms, inline=True)
-    return tagged.filter(F.size("brands") > 0)
+    return naming_a_brand(with_brands(df, watch_terms, inline=True))
 
 
 def filtered_posts(stream: DataFrame, watch_terms: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def windowed_sentiment(stream: DataFrame, watch_terms: DataFrame, lexicon: DataF
     posts = (stream.withWatermark("created_at", delay)
              .dropDuplicatesWithinWatermark(["status_id"]))
     scored = with_sentiment(brand_posts(english(posts), watch_terms), lexicon, inline=True)
-    rows = scored.filter(F.col("sentiment").isNotNull()).select(
-        F.explode("brands").alias("brand"), "sentiment", "created_at")
+    rows = filter_computed(scored, F.col("sentiment").isNotNull()).select(
+        F.explode_outer("brands").alias("brand"), "sentiment", "created_at")
     counts = rows.groupBy("brand", F.window("created_at", "1 hour").alias("w"), "sentiment") \
         .agg(F.count(F.lit(1)).alias("n_posts"))
     return counts.select("brand", F.col("w.start").alias("window_start"), "sentiment", "n_posts")
@@ -84,7 +84,7 @@ def windowed_sentiment(stream: DataFrame, watch_terms: DataFrame, lexicon: DataF
 def hourly_brand_volume(stream: DataFrame, watch_terms: DataFrame, delay: str = "24 hours") -> DataFrame:
     posts = (stream.withWatermark("created_at", delay)
              .dropDuplicatesWithinWatermark(["status_id"]))
-    rows = brand_posts(posts, watch_terms).select(F.explode("brands").alias("brand"), "created_at")
+    rows = brand_posts(posts, watch_terms).select(F.explode_outer("brands").alias("brand"), "created_at")
     counts = rows.groupBy("brand", F.window("created_at", "1 hour").alias("w")) \
         .agg(F.count(F.lit(1)).alias("n_posts"))
     return counts.select("brand", F.col("w.start").alias("window_start"), "n_posts")
@@ -93,7 +93,8 @@ def hourly_brand_volume(stream: DataFrame, watch_terms: DataFrame, delay: str =
 def running_counts(stream: DataFrame, watch_terms: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Running rows per brand and sentiment; every delivery counts (update mode)."""
     scored = with_sentiment(brand_posts(english(stream), watch_terms), lexicon, inline=True)
-    rows = scored.filter(F.col("sentiment").isNotNull()).select(F.explode("brands").alias("brand"), "sentiment")
+    rows = filter_computed(scored, F.col("sentiment").isNotNull()).select(
+        F.explode_outer("brands").alias("brand"), "sentiment")
     return rows.groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -101,7 +102,7 @@ def grouped_messages(stream: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """Per brand and hour, the stripped texts of first deliveries with their order keys (update mode)."""
     first = stream.dropDuplicates(["status_id"])
     posts = brand_posts(english(first, nonempty=False), watch_terms)
-    rows = posts.select(F.explode("brands").alias("brand"), hour_start("created_at").alias("hour"),
+    rows = posts.select(F.explode_outer("brands").alias("brand"), hour_start("created_at").alias("hour"),
                         F.struct("created_at", "status_id", T.strip_repost_prefix("text").alias("text"))
                         .alias("m"))
     return rows.groupBy("brand", "hour").agg(F.collect_list("m").alias("messages"))
