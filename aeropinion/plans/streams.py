@@ -214,7 +214,7 @@ def stream_brand_counts_from_queue(spark: SparkSession, root: str) -> DataFrame:
     tagged = with_brands(filter_computed(scored, F.col("sentiment").isNotNull()),
                          read_table(spark, root, "watch_terms"), inline=True)
     counts = tagged.select(F.explode_outer("brands").alias("brand"), "sentiment") \
-        .groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_messages"))
+        .filter(F.col("brand").isNotNull()).groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_messages"))
     base = f"{run}/totals"
     _finish(J.run_available(counts, f"{run}/checkpoint", output_mode="update",
                             for_each_batch=lambda df, bid: write_batch_once(df, base, bid)))
