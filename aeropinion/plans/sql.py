@@ -1,4 +1,4 @@
-"""Reference SQL fragments shared by the plans' SQL statements.
+"""Checking SQL fragments shared by the plans' SQL statements.
 
 The statements run on DuckDB over the same tables registered as views under
 their table names; tests compare each Spark job with its statement.  They are

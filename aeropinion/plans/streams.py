@@ -255,7 +255,7 @@ def enrich_stream_to_index(spark: SparkSession, root: str, index: str | None = N
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final sink content of each stream
+# Checking SQL (DuckDB) for the final sink content of each stream
 
 _DELIVERY_BRANDS = """terms AS (
   SELECT brand, list_distinct(list_transform(regexp_extract_all(term, '[A-Za-z0-9_]+'),

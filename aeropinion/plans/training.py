@@ -277,7 +277,7 @@ def train_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the exact training-file jobs
+# Checking SQL (DuckDB) for the exact training-file jobs
 
 _PARSED_SQL = """fields AS (
   SELECT line_no, line, string_split(regexp_replace(line, '\\r$', ''), ',') AS f FROM training_lines),
