@@ -23,7 +23,8 @@ ORDER = "received_at"
 
 
 def _pick(statuses: DataFrame, columns: Sequence[str] | None, pick) -> DataFrame:
-    cols = [c for c in (columns or statuses.columns) if c not in (KEY, ORDER)]
+    chosen = statuses.columns if columns is None else list(columns)
+    cols = [c for c in chosen if c not in (KEY, ORDER)]
     payload = F.struct(*[F.col(c) for c in [ORDER, *cols]])
     picked = statuses.groupBy(KEY).agg(pick(payload, F.col(ORDER)).alias("_d"))
     return picked.select(KEY, *[F.col(f"_d.{c}").alias(c) for c in [ORDER, *cols]])
