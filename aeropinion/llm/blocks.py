@@ -51,8 +51,9 @@ def ask_and_answer(blocks: DataFrame, answers: DataFrame | None, work, schema: s
 
 
 def as_arrays(texts: pa.Table, end: bytes = b"") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, the joined UTF-8 bytes, each text followed by `end`, and where each text begins (one more entry: the end)."""
-    ids = texts["doc_id"].to_numpy()
+    """Ids (null: the largest), the joined UTF-8 bytes, each text followed by `end`, and where each text begins (one more entry: the end)."""
+    ids = texts["doc_id"]
+    ids = (pc.fill_null(ids, 2**63 - 1) if pa.types.is_int64(ids.type) else ids).to_numpy(**({} if isinstance(ids, pa.ChunkedArray) else {"zero_copy_only": False}))
     column = pc.cast(texts["text"], pa.large_binary())
     if end:
         column = pc.binary_join_element_wise(column, pa.scalar(b"", pa.large_binary()), pa.scalar(end, pa.large_binary()))

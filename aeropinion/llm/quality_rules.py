@@ -53,18 +53,18 @@ def _counts(text: str | None) -> tuple[int, ...]:
 
 
 def statistics(docs: DataFrame) -> DataFrame:
-    """Counts for every whole text, and the ratios that rules test.
+    """Each row of `docs`, as `row`, with counts over its whole text and the ratios that rules test.
 
     Words are runs of characters other than ASCII white space. Null and empty
-    texts have none; their ratios are null, and no rule applies to them. Other
-    columns than doc_id and text are ignored.
+    texts have none; their ratios are null, and no rule applies to them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([_counts(text) for text in batch["text"].to_pylist()], np.int64).reshape(-1, len(_COUNTS))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(rows[:, i]) for i in range(len(_COUNTS)))], ["doc_id", *_COUNTS])
+            counts = np.array([_counts(text) for text in batch["row"].field("text").to_pylist()], np.int64).reshape(-1, len(_COUNTS))
+            yield pa.RecordBatch.from_arrays([batch["row"], *(pa.array(counts[:, i]) for i in range(len(_COUNTS)))], ["row", *_COUNTS])
 
-    counts = docs.select("doc_id", "text").mapInArrow(run, ", ".join([f"doc_id {dict(docs.dtypes)['doc_id']}", *(f"{c} bigint" for c in _COUNTS)]))
+    rows = docs.select(F.struct("*").alias("row"))
+    counts = rows.mapInArrow(run, ", ".join([f"row {rows.dtypes[0][1]}", *(f"{c} bigint" for c in _COUNTS)]))
     return counts.withColumns({name: F.when(F.col("n_words") > 0, F.col(part) / F.col(whole)) for name, (part, whole) in RATIOS.items()})
 
 
@@ -136,18 +136,18 @@ def as_condition(rules: list[Rule]) -> Column:
 def learned_rules(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> list[Rule]:
     """Rules learned from at most `rows` labelled documents (`labels`: doc_id, quality 0 or 1), drawn by a hash of the id."""
     known = labels.filter("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-    sample = statistics(docs.join(F.broadcast(known.select("doc_id").distinct()), "doc_id", "left_semi")).join(F.broadcast(known), "doc_id")
-    found = sample.filter("n_words > 0").select("doc_id", "quality", *RATIOS).toPandas().sort_values(["doc_id", "quality"])
+    sample = statistics(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
+    found = sample.filter("n_words > 0").select("row.doc_id", "row.quality", *RATIOS).toPandas().sort_values(["doc_id", "quality"])
     return learn({name: found[name].to_numpy(float) for name in RATIOS}, found["quality"].to_numpy() == 0)
 
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every document's statistics, with base_failed (few or mostly repeated words) and kept."""
+    """The statistics of every document, with base_failed (few or mostly repeated words) and kept."""
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return statistics(docs).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & as_condition(learned_rules(docs, labels)))
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which `documents` are good enough to keep, by rules learned from `labels`."""
-    found = judged(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    found = judged(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return found.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
