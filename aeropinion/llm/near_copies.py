@@ -11,6 +11,7 @@ for a short one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from aeropinion.llm import blocks, hashing
 from aeropinion.session import shared_dir
 
 COORDINATES, BAND = 80, 4  # at a similarity of 0.8, a pair shares no band of 4 once in 40,000 times
+DEPTHS = (1, 2, 3)  # bands that the keys of nested buckets take in
 _POISSON = np.cumsum([np.exp(-1.0) / f for f in (1, 1, 2, 6, 24, 120, 720, 5040, 40320, 362880, 3628800)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -136,46 +138,51 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> Data
     are copies of each other. A document without copies is its own group. Other
     columns than doc_id and text are ignored.
 
-    Equal sketches are merged first. In a band's bucket all members are compared
-    with one of them on whole texts; those that differ from it form a smaller
-    bucket, and so on, so a group costs as many comparisons as it has members.
+    Equal sketches are merged first. Texts that agree in a band of coordinates
+    share a bucket, where each is compared with the first one only, so a group
+    costs as many comparisons as it has members. Buckets of texts that merely
+    share a passage hold smaller ones, of texts that agree further on, with
+    first texts of their own.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     kind = dict(docs.dtypes)["doc_id"]
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     drawn = docs.mapInArrow(lambda batches: _sketch(batches, size), f"doc_id {kind}, sketch binary").withColumn("code", F.xxhash64("sketch")).checkpoint()
     merged = drawn.groupBy("code").agg(F.min("doc_id").alias("doc_id"))
-    width = 4 * BAND
-    bands = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // BAND - 1)), lambda i: F.xxhash64(i, F.substring("sketch", i * width + 1, F.lit(width))))
     alone = drawn.join(merged, ["code", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    members = alone.select("doc_id", F.explode(bands).alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("center")).filter("n > 1")
-    members = members.join(crowded, "bucket").select("bucket", "doc_id", "center").checkpoint()
-    texts = docs.dropDuplicates(["doc_id"]).join(members.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
-    links = None
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = [_similarity(a, b, size) >= similarity for a, b in zip(batch["text"].to_pylist(), batch["other"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["center"], pa.array(same, pa.bool_())], ["doc_id", "center", "same"])
-
-    while not members.isEmpty():
-        pairs = members.filter("doc_id != center").select("doc_id", "center").distinct()
-        other = texts.select(F.col("doc_id").alias("center"), F.col("text").alias("other"))
-        judged = pairs.join(texts, "doc_id").join(other, "center").mapInArrow(compared, f"doc_id {kind}, center {kind}, same boolean").checkpoint()
-        same = judged.filter("same").select(F.col("doc_id").alias("a"), F.col("center").alias("b"))
-        links = same if links is None else links.union(same)
-        left = members.join(judged.filter("not same").select("doc_id", "center"), ["doc_id", "center"]).select("bucket", "center", "doc_id")
-        # Those unlike the center meet again, under the smallest of them.
-        again = left.groupBy("bucket", "center").agg(F.count("*").alias("n"), F.min("doc_id").alias("next")).filter("n > 1")
-        members = left.join(again, ["bucket", "center"]).select("bucket", "doc_id", F.col("next").alias("center")).checkpoint()
-    merged = merged.withColumnRenamed("doc_id", "node")
-    if links is not None:
-        merged = merged.join(components(links), "node", "left")
-    else:
-        merged = merged.withColumn("smallest", F.col("node"))
-    groups = merged.select("code", F.coalesce("smallest", "node").alias("group_id"))
+    around = F.concat("sketch", "sketch")
+    keys = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // BAND - 1)), lambda i: F.struct(
+        *(F.xxhash64(i, F.substring(around, i * 4 * BAND + 1, F.lit(4 * BAND * n))).alias(f"key{n}") for n in DEPTHS)))
+    members, pairs = alone.select("doc_id", F.inline(keys)), []
+    for n in DEPTHS:
+        crowded = members.groupBy(f"key{n}").agg(F.count("*").alias("n"), F.min("doc_id").alias("center")).filter("n > 1").drop("n")
+        members = members.drop("center").join(crowded, f"key{n}").checkpoint()
+        pairs.append(members.filter("doc_id != center").select("doc_id", "center"))
+    pairs = reduce(DataFrame.union, pairs).distinct()
+
+    def other(frame: DataFrame) -> DataFrame:
+        return frame.select(F.col("doc_id").alias("center"), F.col(frame.columns[1]).alias("other"))
+
+    def compared(agree, column: str):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                same = [agree(a, b) for a, b in zip(batch[column].to_pylist(), batch["other"].to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["center"]], ["doc_id", "center"]).filter(pa.array(same, pa.bool_()))
+        return run
+
+    def may_agree(a: bytes, b: bytes) -> bool:
+        # Four standard deviations below what the wanted similarity gives.
+        least = similarity - 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
+        return np.mean(np.frombuffer(a, np.uint32) == np.frombuffer(b, np.uint32)) >= least
+
+    sketch, found = alone.select("doc_id", "sketch"), f"doc_id {kind}, center {kind}"
+    likely = pairs.join(sketch, "doc_id").join(other(sketch), "center").mapInArrow(compared(may_agree, "sketch"), found).checkpoint()
+    needed = likely.select("doc_id").union(likely.select("center")).distinct()
+    texts = docs.dropDuplicates(["doc_id"]).join(needed, "doc_id", "left_semi").checkpoint()
+    links = likely.join(texts, "doc_id").join(other(texts), "center").mapInArrow(
+        compared(lambda a, b: _similarity(a, b, size) >= similarity, "text"), found)
+    joined = components(links.toDF("a", "b"))
+    groups = merged.join(joined, merged.doc_id == joined.node, "left").select("code", F.coalesce("smallest", "doc_id").alias("group_id"))
     return drawn.join(groups, "code").select("doc_id", "group_id")
 
 
