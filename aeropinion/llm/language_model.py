@@ -180,8 +180,8 @@ def log_probabilities(docs: DataFrame, min_context: int = 100, block_bytes: int
         guests = STRENGTH + np.bincount(house, customers, len(names))
         spare = (STRENGTH + DISCOUNT * np.bincount(house, tables, len(names))) / guests
         at = np.searchsorted(names, contexts)
-        return answer(asked, 1, [[x.tobytes() for x in np.split(own, word_cuts)], [x.tobytes() for x in np.split(guests[at], context_cuts)],
-                                 [x.tobytes() for x in np.split(spare[at], context_cuts)]], [])
+        return answer(asked, 1, [[x.tobytes() for x in np.split(own, word_cuts)], [x.tobytes() for x in np.split(guests[at].astype(np.float32), context_cuts)],
+                                 [x.tobytes() for x in np.split(spare[at].astype(np.float32), context_cuts)]], [])
 
     def to_parent(asked: pa.Table) -> pa.Table:
         keys, _, customers, tables, *_ = restaurants(asked)
@@ -201,7 +201,7 @@ def log_probabilities(docs: DataFrame, min_context: int = 100, block_bytes: int
         found = (times > 0).sum()
         tables = seated(np.round(guests), np.full(len(guests), 1 / (found * shards + 1)), np.zeros(len(guests), np.int64), 1)
         own = np.maximum(guests - DISCOUNT * tables, 0.0)
-        return answer(asked, 0, [[x.tobytes() for x in np.split(times[which].astype(np.int64), cuts)], [x.tobytes() for x in np.split(own[which], cuts)]],
+        return answer(asked, 0, [[x.tobytes() for x in np.split(times[which].astype(np.int64), cuts)], [x.tobytes() for x in np.split(own[which].astype(np.float32), cuts)]],
                       [times.sum(), found, own.sum(), guests.sum()])
 
     def score(texts: pa.Table, told: pa.Table) -> pa.Table:
@@ -211,12 +211,12 @@ def log_probabilities(docs: DataFrame, min_context: int = 100, block_bytes: int
         part = told["part"].to_numpy()
         words, followers = told.filter(pa.array(part == 0)).sort_by("shard"), told.filter(pa.array(part == 1)).sort_by("shard")
         times, (n, kinds, own, guests) = known(c, words)
-        basic = (blocks.unpacked(words["b"], np.float64)[0] + (STRENGTH + guests - own) / (kinds + 1)) / (STRENGTH + guests)
+        basic = (blocks.unpacked(words["b"], np.float32)[0] + (STRENGTH + guests - own) / (kinds + 1)) / (STRENGTH + guests)
         p = basic[c.kind]
         chosen, context, _, which = pairs(c, times)
         if len(chosen):
             house = np.unique(context, return_inverse=True)[1]
-            guests_at, spare = (blocks.unpacked(followers[x], np.float64)[0] for x in "bc")
+            guests_at, spare = (blocks.unpacked(followers[x], np.float32)[0] for x in "bc")
             p[chosen] = (blocks.unpacked(followers["a"], np.float32)[0] / guests_at[house])[which] + spare[house[which]] * p[chosen]
         base = np.log10((times + 0.5) / (n + 0.5 * (kinds + 1)))
         docs = len(c.held_out)
