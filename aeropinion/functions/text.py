@@ -102,9 +102,8 @@ def word_tokens(text) -> Column:
 
 def remove_words(tokens, stop_words: list[str]) -> Column:
     """Drop tokens equal to a stop word, ignoring case; order and repeats are kept."""
-    stop = F.array(*[F.lit(w) for w in sorted({w.lower() for w in stop_words})]) if stop_words \
-        else F.array().cast("array<string>")
-    return F.filter(col_(tokens), lambda tok: ~F.array_contains(stop, F.lower(tok)))
+    stop = sorted({w.lower() for w in stop_words})
+    return F.filter(col_(tokens), lambda tok: ~F.lower(tok).isin(stop)) if stop else col_(tokens)
 
 
 def char_trigrams(text) -> Column:

@@ -17,6 +17,7 @@ from aeropinion.operators.lookups import (category_names, extra_stop_words_from_
                                           stop_word_list)
 from aeropinion.operators.sentiment import with_sentiment
 from aeropinion.plans import sql as Q
+from aeropinion.session import new_run_dir
 from aeropinion.sources.tables import collect_bounded, read_table
 
 # Extra stop words of the topic jobs: common words of airline posts.
@@ -201,9 +202,12 @@ tv AS (SELECT term, (row_number() OVER (ORDER BY sum(cnt) DESC, term) - 1)::INTE
 TOP_VOCABULARY_SQL = "WITH " + _TOP_VOCAB_SQL + "\nSELECT term, term_id, term_count, doc_freq FROM tv"
 
 
-def topic_features(spark: SparkSession, root: str) -> DataFrame:
+def topic_features(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Term counts per document; the vocabulary is saved (``vocabulary`` names a new folder) for later inference."""
     pairs = topic_pairs(spark, root)
-    vocab = V.top_vocabulary(pairs, 10_000, 5)
+    vocabulary = vocabulary or new_run_dir(spark, "topic-vocabulary")
+    V.top_vocabulary(pairs, 10_000, 5).write.parquet(vocabulary)
+    vocab = spark.read.parquet(vocabulary)
     return V.term_counts_in_vocabulary(pairs, vocab, "post_ref")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from aeropinion import schemas
 from aeropinion.operators.brands import with_brands
+from aeropinion.operators.deliveries import first_deliveries
 from aeropinion.operators.guards import filter_computed
 from aeropinion.operators.sentiment import with_sentiment
 from aeropinion.plans import sql as Q
@@ -23,7 +24,7 @@ from aeropinion.plans.training import complaint_model_path
 from aeropinion.session import new_run_dir
 from aeropinion.sources import search_index, sql_table
 from aeropinion.sources.batch_files import read_batches, write_batch_once
-from aeropinion.sources.queue import decode_messages, to_messages
+from aeropinion.sources.queue import MESSAGE_SCHEMA, decode_messages, write_messages
 from aeropinion.sources.tables import read_table
 from aeropinion.streaming import jobs as J
 from aeropinion.streaming.sources import read_table_stream
@@ -52,11 +53,7 @@ def stream_filtered_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_dedupe_statuses(spark: SparkSession, root: str) -> DataFrame:
     """Each post passed on once, as first delivered; seen ids live in checkpointed state."""
-    run = new_run_dir(spark, "dedupe-stream")
-    out = _statuses(spark, root).dropDuplicates(["status_id"]) \
-        .select("status_id", "received_at", "user_id", "text", "retweet_count")
-    _finish(J.run_available(out, f"{run}/checkpoint", sink_path=f"{run}/out"))
-    return spark.read.schema(out.schema).parquet(f"{run}/out")
+    return _first_seen(spark, _statuses(spark, root), ["user_id", "text", "retweet_count"])
 
 
 def _latest_state(spark: SparkSession, base: str, schema: T.StructType, keys: list[str]) -> DataFrame:
@@ -67,6 +64,15 @@ def _latest_state(spark: SparkSession, base: str, schema: T.StructType, keys: li
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
+def _first_seen(spark: SparkSession, stream: DataFrame, columns: list[str]) -> DataFrame:
+    """The first delivery of each post by ``received_at``, in whatever order deliveries are read."""
+    run = new_run_dir(spark, "first-deliveries")
+    first = first_deliveries(stream, ["received_at", *columns])
+    _finish(J.run_available(first, f"{run}/checkpoint", output_mode="update",
+                            for_each_batch=lambda df, bid: write_batch_once(df, f"{run}/first", bid)))
+    return _latest_state(spark, f"{run}/first", first.schema, ["status_id"])
+
+
 def stream_running_counts(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "running-counts")
     out = J.running_counts(_statuses(spark, root), read_table(spark, root, "watch_terms"),
@@ -78,15 +84,8 @@ def stream_running_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_group_messages(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "grouped-messages")
-    out = J.grouped_messages(_statuses(spark, root), read_table(spark, root, "watch_terms"))
-    base = f"{run}/state"
-    _finish(J.run_available(out, f"{run}/checkpoint", output_mode="update",
-                            for_each_batch=lambda df, bid: write_batch_once(df, base, bid)))
-    state = _latest_state(spark, base, out.schema, ["brand", "hour"])
-    ordered = F.array_sort("messages")
-    return state.select("brand", "hour", F.transform(ordered, lambda m: m["text"]).alias("messages"),
-                        F.size("messages").cast("int").alias("n"))
+    first = _first_seen(spark, _statuses(spark, root), ["created_at", "lang", "text"])
+    return J.grouped_messages(first, read_table(spark, root, "watch_terms"))
 
 
 def open_windows(spark: SparkSession, checkpoint: str, columns: list[str]) -> DataFrame:
@@ -131,6 +130,7 @@ def stream_hourly_brand_volume(spark: SparkSession, root: str, delay: str = "24
     return _windowed(spark, out, "hourly-volume", ["brand", "window_start", "n_posts"])
 
 
+ID_SCHEMA = T.StructType([T.StructField("status_id", T.LongType())])
 LATE_SCHEMA = T.StructType([T.StructField("status_id", T.LongType()),
                             T.StructField("received_at", T.TimestampType()),
                             T.StructField("created_at", T.TimestampType()),
@@ -141,7 +141,8 @@ def stream_late_rows_quarantine(spark: SparkSession, root: str, max_delay_s: int
     """Late deliveries go to quarantine (repeats collapsed); on-time rows pass to the main output."""
     run = new_run_dir(spark, "late-rows")
     flagged = J.late_deliveries(_statuses(spark, root), max_delay_s)
-    late = (flagged.filter(F.col("_late")).withWatermark("received_at", "1 hour")
+    # No watermark: it would drop the very rows that this job is to keep.
+    late = (flagged.filter(F.col("_late"))
             .dropDuplicates(["status_id", "received_at"])
             .select("status_id", "received_at", "created_at",
                     F.floor((F.unix_micros("received_at") - F.unix_micros("created_at")) / 1_000_000)
@@ -153,20 +154,29 @@ def stream_late_rows_quarantine(spark: SparkSession, root: str, max_delay_s: int
 
 
 def publish_matching_posts(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
-    """Publish the text of each English brand post once (first delivery) with a null key."""
+    """Publish the text of each English brand post once (first delivery) with a null key.
+
+    Every micro-batch publishes the posts that no earlier one has seen, from their first delivery
+    within it; a message that is out can't be recalled. ``topic-seen`` keeps the seen ids.
+    """
     topic = topic or f"{new_run_dir(spark, 'post-topic')}/topic"
-    first = _statuses(spark, root).dropDuplicates(["status_id"])
-    posts = J.brand_posts(J.english(first, nonempty=False), read_table(spark, root, "watch_terms"))
-    messages = to_messages(posts)
-    _finish(J.run_available(messages, f"{topic}-checkpoint", sink_path=topic))
-    return spark.read.schema(messages.schema).parquet(topic)
+    watch_terms = read_table(spark, root, "watch_terms")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        seen = read_batches(spark, f"{topic}-seen", ID_SCHEMA).filter(F.col("batch_id") < batch_id)
+        new = first_deliveries(batch, ["lang", "text"]).join(seen, "status_id", "left_anti")
+        write_messages(J.brand_posts(J.english(new, nonempty=False), watch_terms), topic, batch_id)
+        write_batch_once(new.select("status_id"), f"{topic}-seen", batch_id)
+
+    _finish(J.run_available(_statuses(spark, root), f"{topic}-checkpoint", for_each_batch=publish))
+    return read_batches(spark, topic, MESSAGE_SCHEMA).drop("batch_id")
 
 
 def queue_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Publish matching posts, then read the topic from the start and decode the values."""
     topic = f"{new_run_dir(spark, 'round-trip-topic')}/topic"
     publish_matching_posts(spark, root, topic)
-    back = spark.read.schema("key binary, value binary").parquet(topic)
+    back = read_batches(spark, topic, MESSAGE_SCHEMA)
     return back.select(F.col("value").cast("string").alias("text"))
 
 
@@ -243,13 +253,16 @@ def enrich_stream_to_index(spark: SparkSession, root: str, index: str | None = N
     run = new_run_dir(spark, "enrich-stream")
     index = index or f"{run}/index"
     model = PipelineModel.load(complaint_model_path(spark, root))
-    out = J.enriched_posts(_statuses(spark, root), read_table(spark, root, "watch_terms"),
-                           read_table(spark, root, "lexicon"), model)
+    stream, watch_terms = _statuses(spark, root), read_table(spark, root, "watch_terms")
+    out = J.enriched_posts(stream, watch_terms, read_table(spark, root, "lexicon"), model)
+    # A post whose newest delivery no longer qualifies leaves the index.
+    changes = out.withColumn(search_index.DELETED, F.lit(False)).unionByName(
+        J.unwanted_posts(stream, watch_terms).withColumn(search_index.DELETED, F.lit(True)), allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         search_index.write_index(batch, index, "status_id", batch_id, version_col="received_at")
 
-    _finish(J.run_available(out, f"{run}/checkpoint", for_each_batch=write))
+    _finish(J.run_available(changes, f"{run}/checkpoint", for_each_batch=write))
     docs = search_index.read_index(spark, index, out.schema, version_type="timestamp")
     return docs.select("status_id", "text", "sentiment", "prediction")
 

@@ -154,6 +154,7 @@ def load_complaint_model(spark: SparkSession, root: str) -> PipelineModel:
 def train_complaint_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit on the train lines, save, and report metrics of the saved model on the test lines."""
     train, test = split_lines(spark, root)
+    parsed_lines(spark, root).bad.write.parquet(new_run_dir(spark, "training-quarantine"))
     model = load_complaint_model(spark, root)
     scored = C.predict(model, test, LABEL_CODES)
     metrics = {"n_train": float(train.count()), "n_test": float(test.count())}
@@ -269,7 +270,7 @@ def train_sentiment_classifier(spark: SparkSession, root: str) -> DataFrame:
     test = split.filter(F.col("split") == "test")
     stop = stop_word_list(read_table(spark, root, "stop_words"))
     model = C.fit(train, SENTIMENT_LABELS, stop)
-    model.save(complaint_model_path(spark, root).rstrip("/") + "-sentiment")
+    model.save(new_run_dir(spark, "sentiment-model"))
     metrics = {"n_train": float(train.count()), "n_test": float(test.count())}
     evaluated = C.evaluate(C.predict(model, test, SENTIMENT_LABELS), SENTIMENT_LABELS)
     metrics.update({k: evaluated[k] for k in ("accuracy", "weighted_f1")})

@@ -58,9 +58,7 @@ def read_batches(spark: SparkSession, base: str, schema, fmt: str = "parquet") -
     attempts = committed_attempts(spark, base)
     if not attempts:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-    frames = [spark.read.schema(schema).format(fmt).load(path).withColumn("batch_id", F.lit(bid).cast("long"))
-              for bid, path in sorted(attempts.items())]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    # One scan however many batches there are; the path tells a row's batch.
+    rows = spark.read.schema(schema).format(fmt).load([path for _, path in sorted(attempts.items())])
+    batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/attempt=[^/]*/[^/]*$", 1)
+    return rows.withColumn("batch_id", batch_id.cast("long"))

@@ -1,23 +1,19 @@
 """Parsing JSON-lines text with a declared schema and quarantining malformed lines.
 
-Each line is trimmed and parsed with ``from_json`` against the declared
-schema; a line that is not a JSON object (truncated, an array, a bare value)
-lands in the corrupt-record column and is routed to quarantine.
+A line is good if, trimmed, it is one strict JSON object and nothing else.
+Declared fields are read from it by type; one of an unexpected type is null.
+All other lines go to quarantine.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from aeropinion import schemas
 from aeropinion.functions.text import trim_space
 
-CORRUPT = "_corrupt_record"
-
 
 @dataclass
 class ParsedJson:
@@ -34,16 +30,20 @@ class ParsedJson:
 
 
 def parse_annotations(lines: DataFrame, raw_col: str = "raw") -> ParsedJson:
-    schema = T.StructType(schemas.ANNOTATION_JSON.fields + [T.StructField(CORRUPT, T.StringType())])
     body = trim_space(raw_col)
-    obj = F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    staged = lines.select("line_no", raw_col, body.alias("_body"), obj.alias("_o"))
-    bad = (F.col("_o").isNull() | F.col(f"_o.{CORRUPT}").isNotNull()
-           | ~F.col("_body").startswith("{"))
-    out = staged.select(
-        "line_no", raw_col,
-        F.when(F.col("_o.id").rlike(r"\A-?[0-9]+\z"), F.col("_o.id")).cast("bigint").alias("id"),
-        F.col("_o.text").alias("text"), F.col("_o.emotion").alias("emotion"),
-        F.when(F.col("_o.user.id").rlike(r"\A-?[0-9]+\z"), F.col("_o.user.id")).cast("bigint").alias("user_id"),
-        F.col("_o.user.lang").alias("user_lang"), F.coalesce(bad, F.lit(True)).alias("_bad"))
-    return ParsedJson(out)
+    # Within brackets, a second value or stray text after the object shows.
+    staged = lines.select("line_no", raw_col, body.alias("_body"),
+                          F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).alias("_v"))
+    good = (F.col("_body").startswith("{") & F.col("_body").endswith("}") & F.col("_v").isNotNull()
+            & F.try_variant_get("_v", "$[1]", "variant").isNull())
+
+    def field(path: str) -> Column:
+        return F.try_variant_get(F.col("_v"), f"$[0].{path}", "string")
+
+    def whole(path: str) -> Column:
+        return F.when(field(path).rlike(r"\A-?[0-9]+\z"), field(path).try_cast("bigint"))
+
+    return ParsedJson(staged.select(
+        "line_no", raw_col, whole("id").alias("id"), field("text").alias("text"), field("emotion").alias("emotion"),
+        whole("user.id").alias("user_id"), field("user.lang").alias("user_lang"),
+        (~F.coalesce(good, F.lit(False))).alias("_bad")))

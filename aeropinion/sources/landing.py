@@ -8,7 +8,7 @@ partitioned by the UTC date of ``created_at``, so date filters prune files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeropinion.operators.deliveries import current_deliveries
@@ -36,7 +36,13 @@ def land(statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return landed, bad
 
 
+def is_landed(spark: SparkSession, target: str) -> bool:
+    """Whether an earlier run has finished writing ``target``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def write_landed(landed: DataFrame, bad: DataFrame, target: str, quarantine: str) -> None:
-    """Write both outputs to new folders; existing folders are never replaced."""
-    landed.repartition("event_date").write.mode("errorifexists").partitionBy("event_date").parquet(target)
+    """Write both outputs to new folders; existing folders are never replaced. A busy day gets several files."""
     bad.write.mode("errorifexists").parquet(quarantine)
+    landed.hint("rebalance", "event_date").write.mode("errorifexists").partitionBy("event_date").parquet(target)

@@ -98,14 +98,21 @@ def running_counts(stream: DataFrame, watch_terms: DataFrame, lexicon: DataFrame
     return rows.groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def grouped_messages(stream: DataFrame, watch_terms: DataFrame) -> DataFrame:
-    """Per brand and hour, the stripped texts of first deliveries with their order keys (update mode)."""
-    first = stream.dropDuplicates(["status_id"])
+def grouped_messages(first: DataFrame, watch_terms: DataFrame) -> DataFrame:
+    """Per brand and hour, the stripped texts of first deliveries in time order."""
     posts = brand_posts(english(first, nonempty=False), watch_terms)
     rows = posts.select(F.explode_outer("brands").alias("brand"), hour_start("created_at").alias("hour"),
                         F.struct("created_at", "status_id", T.strip_repost_prefix("text").alias("text"))
                         .alias("m"))
-    return rows.groupBy("brand", "hour").agg(F.collect_list("m").alias("messages"))
+    groups = rows.groupBy("brand", "hour").agg(F.array_sort(F.collect_list("m")).alias("m"))
+    return groups.select("brand", "hour", F.col("m.text").alias("messages"), F.size("m").cast("int").alias("n"))
+
+
+def unwanted_posts(stream: DataFrame, watch_terms: DataFrame) -> DataFrame:
+    """Deliveries that don't belong in the index; they replace earlier ones that did."""
+    wanted = (F.col("lang") == "en") & (F.col("text") != "") & (F.size("brands") > 0)
+    return filter_computed(with_brands(stream, watch_terms, inline=True), ~F.coalesce(wanted, F.lit(False))) \
+        .select("status_id", "received_at")
 
 
 def late_deliveries(stream: DataFrame, max_delay_s: int = 7200) -> DataFrame:

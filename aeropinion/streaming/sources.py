@@ -1,8 +1,7 @@
 """Streaming readers with declared schemas.
 
-Posts and queue messages are read from a landing folder of files (one
-table's files selected by ``pathGlobFilter``), or from Kafka when that
-connector is available.  ``max_files_per_trigger`` bounds each micro-batch.
+Posts and queue messages are read from a table, be it one file or a folder of
+files, or from Kafka when that connector is available.  ``max_files_per_trigger`` bounds each micro-batch.
 """
 
 from __future__ import annotations
@@ -15,10 +14,10 @@ from aeropinion import schemas
 def read_table_stream(spark: SparkSession, folder: str, table: str,
                       max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     reader = spark.readStream.schema(schemas.BY_NAME[table]).format(fmt)
-    reader = reader.option("pathGlobFilter", f"{table}*.{fmt}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    # As a pattern, the path may name a single file as well as a folder.
+    return reader.load(f"{folder}/{table}.{fmt[:-1]}[{fmt[-1]}]")
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,

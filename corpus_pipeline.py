@@ -29,8 +29,8 @@ def drop_known_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, that of the smallest id."""
-    firsts = near_copies.near_copies(docs).filter(F.col("doc_id").eqNullSafe(F.col("group_id"))).select(F.col("doc_id").alias("first"))
-    return docs.dropDuplicates(["doc_id"]).join(firsts, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    firsts = near_copies.near_copies(docs).filter(F.col("doc_id").eqNullSafe(F.col("group_id"))).select(F.col("doc_id").alias("_first_id"))
+    return docs.dropDuplicates(["doc_id"]).join(firsts, F.col("doc_id").eqNullSafe(F.col("_first_id")), "left_semi")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
