@@ -51,7 +51,7 @@ def occurrences(words: np.ndarray, lengths: np.ndarray, times: np.ndarray, windo
     return found[left >= window]
 
 
-def remove_repeats(docs: DataFrame, min_words: int = 35, piece: int = 9) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = 35, piece: int = 9, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
     """Documents without the words of passages that occur again anywhere.
 
     A passage is `min_words` consecutive words of one document; words are runs
@@ -84,7 +84,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, piece: int = 9) -> Data
 
     search = passages.Search(min_words, min(piece, min_words), _words, judge, earlier=False)
     kind = dict(docs.dtypes)["doc_id"]
-    return passages.find(docs, search, kept, f"doc_id {kind}, n_words bigint, n_removed bigint, text string")
+    return passages.find(docs, search, kept, f"doc_id {kind}, n_words bigint, n_removed bigint, text string", block_bytes)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def _earliest(text: np.ndarray, lengths: np.ndarray, docs: np.ndarray, window: i
     return RunIndex(text, lengths, docs, window).earliest()
 
 
-def remove_held_before(docs: DataFrame, min_bytes: int = 50, piece: int = 20) -> DataFrame:
+def remove_held_before(docs: DataFrame, min_bytes: int = 50, piece: int = 20, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
     """Documents without the bytes that a document with a smaller id already holds.
 
     A byte goes if a string of `min_bytes` bytes covers it that also starts in a
@@ -151,7 +151,7 @@ def remove_held_before(docs: DataFrame, min_bytes: int = 50, piece: int = 20) ->
 
     search = passages.Search(min_bytes, piece, _bytes, _earliest, earlier=True)
     kind = dict(docs.dtypes)["doc_id"]
-    return passages.find(docs, search, kept, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return passages.find(docs, search, kept, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", block_bytes)
 
 
 def remove_copied_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
