@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeropinion.functions.sentiment import InlineLexicon
-from aeropinion.functions.text import ascii_words, trim_space
-from aeropinion.sources.tables import collect_bounded
+from aeropinion.functions.text import ascii_words, remove_words, trim_space
+from aeropinion.sources.tables import LookupTooLarge, collect_bounded
 
 MAX_INLINE_STOP_WORDS = 100_000
 MAX_INLINE_LEXICON = 2_000
 MAX_INLINE_WATCH_TERMS = 1_000
-MAX_INLINE_CATEGORIES = 1_000
 
 
 def load_stopwords(stop_words: DataFrame, extras: Iterable[str] = ()) -> DataFrame:
@@ -59,22 +58,26 @@ def watch_term_words(watch_terms: DataFrame) -> DataFrame:
     return terms.filter(F.size("words") > 0)
 
 
-def category_names(category_codes: DataFrame) -> dict[float, str]:
-    rows = collect_bounded(category_codes.select("code", "name"), MAX_INLINE_CATEGORIES,
-                           "category codes")
-    return {float(r.code): r.name for r in rows}
+def with_category(df: DataFrame, category_codes: DataFrame, code_col: str, out: str = "category") -> DataFrame:
+    """Add the name of a numeric category code; null when the code is unknown or null."""
+    names = category_codes.groupBy(F.col("code").cast("double").alias(code_col)).agg(F.min("name").alias(out))
+    return df.join(names, code_col, "left")
 
 
-def category_map_column(names: dict[float, str]):
-    kv = []
-    for code in sorted(names):
-        kv += [F.lit(float(code)), F.lit(names[code])]
-    return F.create_map(*kv) if kv else F.create_map().cast("map<double,string>")
+def without_stop_words(df: DataFrame, tokens_col: str, stop_words: DataFrame, id_col: str) -> DataFrame:
+    """Drop the words of ``stop_words(word)`` from an array column; order and repeats are kept.
 
-
-def name_category(code_col, names: dict[float, str]):
-    """Map a numeric code to its category name; null when unknown or null."""
-    return F.try_element_at(category_map_column(names), code_col)
+    A stop set too large to inline is joined to the tokens; ``id_col`` must name a unique column.
+    """
+    try:
+        words = collect_bounded(stop_words, MAX_INLINE_STOP_WORDS, "stop set")
+        return df.withColumn(tokens_col, remove_words(tokens_col, [r.word for r in words]))
+    except LookupTooLarge:
+        tokens = df.select(id_col, F.posexplode(tokens_col).alias("_at", "_token")).withColumn("word", F.lower("_token"))
+        kept = tokens.join(stop_words, "word", "left_anti").groupBy(id_col).agg(
+            F.array_sort(F.collect_list(F.struct("_at", "_token")))["_token"].alias("_kept"))
+        none = F.array().cast("array<string>")
+        return df.join(kept, id_col, "left").withColumn(tokens_col, F.coalesce("_kept", none)).drop("_kept")
 
 
 def extra_stop_words_from_watch_terms(spark: SparkSession, watch_terms: DataFrame) -> DataFrame:

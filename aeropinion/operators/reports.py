@@ -54,7 +54,7 @@ def brand_daily_mentions(tagged: DataFrame) -> DataFrame:
     rows = tagged.select(F.explode_outer("brands").alias("brand"), day.alias("day"), "status_id",
                          "user_id", "retweet_of_status_id")
     return rows.groupBy("brand", "day").agg(
-        F.count_distinct("status_id").alias("n_posts"),
+        F.count(F.lit(1)).alias("n_posts"),
         F.count_distinct("user_id").alias("n_users"),
         F.count("retweet_of_status_id").alias("n_reposts"))
 
@@ -114,14 +114,13 @@ def brand_pairs(tagged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_posts")))
 
 
-def negative_terms(scored: DataFrame, stop_words: list[str], k: int = 20) -> DataFrame:
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    words = F.array_distinct(F.filter(letter_tokens(strip_repost_prefix("text")),
-                                      lambda w: ~F.array_contains(stop, w)))
+def negative_terms(scored: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
+    """Per brand, the ``k`` words in most negative posts; words of ``stop_words(word)`` are left out once counted."""
+    words = F.array_distinct(letter_tokens(strip_repost_prefix("text")))
     rows = (filter_computed(scored, F.col("sentiment") == "NEGATIVE")
             .select(F.explode_outer("brands").alias("brand"), F.explode_outer(words).alias("word"))
             .filter(F.col("word").isNotNull()))
-    counts = rows.groupBy("brand", "word").agg(F.count(F.lit(1)).alias("n_posts"))
+    counts = rows.groupBy("brand", "word").agg(F.count(F.lit(1)).alias("n_posts")).join(stop_words, "word", "left_anti")
     top = top_k_per_group(counts, ["brand"], [F.desc("n_posts"), F.asc("word")], k)
     return top.select("brand", "rank", "word", "n_posts")
 

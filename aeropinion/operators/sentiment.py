@@ -45,20 +45,22 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     return _with_sentiment_by_join(df, lexicon, scored_text, list(id_cols), class_col, sentiment_col)
 
 
-def _with_sentiment_by_join(df, lexicon, scored_text, id_cols, class_col, sentiment_col):
+def _scores_by_join(rows: DataFrame, lexicon: DataFrame, id_cols: list[str]) -> DataFrame:
+    """``_score`` per row of ``_words``; rows without a known word have none."""
     lex = clean_lexicon(lexicon)
     weights = lex.filter(F.col("kind") == "opinion").select(F.col("term").alias("word"), "weight")
     negators = lex.filter(F.col("kind") == "negator").select(F.col("term").alias("previous"),
                                                             F.lit(True).alias("negated"))
+    words = rows.select(*id_cols, F.explode(F.zip_with("_words", S.previous_items("_words"), lambda word, previous: F.struct(
+        word.alias("word"), previous.alias("previous")))).alias("w"))
+    valued = words.select(*id_cols, "w.word", "w.previous").join(weights, "word").join(negators, "previous", "left")
+    value = F.when(F.col("negated"), -F.col("weight")).otherwise(F.col("weight"))
+    return valued.groupBy(*id_cols).agg(F.sum(value).cast("int").alias("_score"))
+
+
+def _with_sentiment_by_join(df, lexicon, scored_text, id_cols, class_col, sentiment_col):
     best = df.select(*id_cols, S.longest_sentence(scored_text).alias("_sentence"))
-    words = best.select(*id_cols, letter_words("_sentence").alias("_w"))
-    exploded = words.select(*id_cols, F.posexplode("_w").alias("i", "word"),
-                            F.col("_w")).withColumn("previous", F.get(F.col("_w"), F.col("i") - 1))
-    valued = (exploded.join(weights, "word")
-              .join(negators, "previous", "left")
-              .select(*id_cols, F.when(F.col("negated"), -F.col("weight"))
-                      .otherwise(F.col("weight")).alias("v")))
-    sums = valued.groupBy(*id_cols).agg(F.sum("v").cast("int").alias("_score"))
+    sums = _scores_by_join(best.select(*id_cols, letter_words("_sentence").alias("_words")), lexicon, id_cols)
     classes = (best.join(sums, id_cols, "left")
                .select(*id_cols, F.when(F.col("_sentence").isNotNull(),
                                         S.score_to_class(F.coalesce("_score", F.lit(0))))
@@ -70,13 +72,16 @@ def _with_sentiment_by_join(df, lexicon, scored_text, id_cols, class_col, sentim
 def sentence_rows(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
                   id_cols: Sequence[str] = ("status_id",), strip_prefix: bool = True) -> DataFrame:
     """One row per sentence: 1-based position, text, length, raw score, class, sentiment."""
-    lex = inline_lexicon(lexicon)
     scored_text = strip_repost_prefix(text_col) if strip_prefix else F.col(text_col)
     exploded = df.select(*id_cols, F.posexplode(S.sentences(scored_text)).alias("pos0", "sentence"))
     staged = exploded.withColumn("_words", letter_words("sentence"))
-    score = S.words_score("_words", lex)
+    try:
+        staged = staged.withColumn("_score", S.words_score("_words", inline_lexicon(lexicon)))
+    except LookupTooLarge:
+        keys = [*id_cols, "pos0"]
+        staged = staged.join(_scores_by_join(staged, lexicon, keys), keys, "left").fillna(0, ["_score"])
     return (staged.select(*id_cols, (F.col("pos0") + 1).cast("int").alias("pos"), "sentence",
                           F.length("sentence").cast("int").alias("n_chars"),
-                          score.cast("int").alias("score"))
+                          F.col("_score").cast("int").alias("score"))
             .withColumn("class", S.score_to_class(F.col("score")).cast("int"))
             .withColumn("sentiment", S.class_to_sentiment(F.col("class"))))

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from aeropinion.functions import text as T
 from aeropinion.operators import vocabulary as V
-from aeropinion.operators.lookups import (category_names, extra_stop_words_from_watch_terms,
-                                          load_stopwords as _load_stopwords, name_category,
-                                          stop_word_list)
+from aeropinion.operators.lookups import extra_stop_words_from_watch_terms, with_category, without_stop_words
+from aeropinion.operators.lookups import load_stopwords as _load_stopwords
 from aeropinion.operators.sentiment import with_sentiment
 from aeropinion.plans import sql as Q
 from aeropinion.session import new_run_dir
-from aeropinion.sources.tables import collect_bounded, read_table
+from aeropinion.sources.tables import read_table
 
 # Extra stop words of the topic jobs: common words of airline posts.
 TOPIC_EXTRA_STOP_WORDS = ["http", "flight", "thanks", "thank", "today", "please"]
@@ -41,10 +40,8 @@ PREPARE_CORPUS_SQL = "SELECT DISTINCT post_ref, lower(coalesce(text, '')) AS cor
 
 
 def name_categories(spark: SparkSession, root: str) -> DataFrame:
-    names = category_names(read_table(spark, root, "category_codes"))
-    docs = rated_docs(spark, root, "classify")
-    code = F.expr("try_cast(classify AS double)")
-    return docs.select("post_ref", code.alias("code"), name_category(code, names).alias("category"))
+    docs = rated_docs(spark, root, "classify").select("post_ref", F.expr("try_cast(classify AS double)").alias("code"))
+    return with_category(docs, read_table(spark, root, "category_codes"), "code").select("post_ref", "code", "category")
 
 
 NAME_CATEGORIES_SQL = """
@@ -106,17 +103,15 @@ SELECT DISTINCT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) AS word FROM
 WHERE lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) <> ''"""
 
 
-def topic_stop_words(spark: SparkSession, root: str) -> list[str]:
+def topic_stop_set(spark: SparkSession, root: str) -> DataFrame:
     """Stop set of the topic jobs: the stop file, common airline words and brand-name words."""
     brand_words = extra_stop_words_from_watch_terms(spark, read_table(spark, root, "watch_terms"))
-    extras = [r.word for r in collect_bounded(brand_words, 10_000, "watch list words")]
-    return stop_word_list(read_table(spark, root, "stop_words"), TOPIC_EXTRA_STOP_WORDS + extras)
+    return _load_stopwords(read_table(spark, root, "stop_words").select("word").union(brand_words), TOPIC_EXTRA_STOP_WORDS)
 
 
 def remove_stopwords(spark: SparkSession, root: str) -> DataFrame:
-    stop = topic_stop_words(spark, root)
-    tokens = tokenize_regex(spark, root)
-    return tokens.select("post_ref", T.remove_words("tokens", stop).alias("filtered"))
+    tokens = tokenize_regex(spark, root).select("post_ref", F.col("tokens").alias("filtered"))
+    return without_stop_words(tokens, "filtered", topic_stop_set(spark, root), "post_ref")
 
 
 _STOP_CLEAN = "lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g'))"
@@ -134,10 +129,9 @@ REMOVE_STOPWORDS_SQL = "WITH " + _TOPIC_STOP_SQL + "\nSELECT post_ref, filtered
 
 
 def strip_stopwords_text(spark: SparkSession, root: str) -> DataFrame:
-    stop = stop_word_list(read_table(spark, root, "stop_words"))
-    docs = rated_docs(spark, root, "text")
-    return docs.select("post_ref", F.array_join(T.remove_words(T.word_tokens("text"), stop), " ")
-                       .alias("text"))
+    words = rated_docs(spark, root, "text").select("post_ref", T.word_tokens("text").alias("words"))
+    kept = without_stop_words(words, "words", load_stopwords(spark, root), "post_ref")
+    return kept.select("post_ref", F.array_join("words", " ").alias("text"))
 
 
 STRIP_STOPWORDS_TEXT_SQL = """
@@ -148,9 +142,8 @@ FROM (SELECT DISTINCT post_ref, text FROM rated_posts), stop"""
 
 
 def word_count_documents(spark: SparkSession, root: str) -> DataFrame:
-    stop = stop_word_list(read_table(spark, root, "stop_words"), WORD_COUNT_EXTRA_STOP_WORDS)
-    docs = rated_docs(spark, root, "text")
-    return docs.select("post_ref", T.remove_words(T.letter_tokens("text"), stop).alias("tokens"))
+    words = rated_docs(spark, root, "text").select("post_ref", T.letter_tokens("text").alias("tokens"))
+    return without_stop_words(words, "tokens", load_stopwords(spark, root, WORD_COUNT_EXTRA_STOP_WORDS), "post_ref")
 
 
 def word_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from aeropinion.operators.brands import tag_brand_mentions as _tag_brand_mention
 from aeropinion.operators.brands import naming_a_brand, with_brands
 from aeropinion.operators.deliveries import current_deliveries
 from aeropinion.operators.deliveries import dedupe_statuses as _dedupe_statuses
-from aeropinion.operators.lookups import load_stopwords, stop_word_list
+from aeropinion.operators.lookups import clean_lexicon, load_stopwords
 from aeropinion.operators.sentiment import sentence_rows, with_sentiment
 from aeropinion.plans import sql as Q
 from aeropinion.sources.tables import read_table
@@ -245,7 +245,7 @@ GROUP BY 1, 2"""
 
 
 def negative_terms_by_brand(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    stop = stop_word_list(read_table(spark, root, "stop_words"))
+    stop = load_stopwords(read_table(spark, root, "stop_words"))
     return reports.negative_terms(english_brand_posts(spark, root), stop, k)
 
 
@@ -272,17 +272,15 @@ FROM cur GROUP BY 1, 2 HAVING count(*) >= 30"""
 
 
 def lexicon_coverage_by_lang(spark: SparkSession, root: str) -> DataFrame:
-    from aeropinion.operators.lookups import inline_lexicon
-    lex = inline_lexicon(read_table(spark, root, "lexicon"))
-    known = F.array(*[F.lit(t) for t in sorted(lex.weights)]) if lex.weights \
-        else F.array().cast("array<string>")
+    """Posts, words and known words per language. Words are counted first, then looked up once each."""
+    opinions = clean_lexicon(read_table(spark, root, "lexicon")).filter("kind = 'opinion'") \
+        .select(F.col("term").alias("word"), F.lit(True).alias("known")).distinct()
     cur = posts(spark, root, "lang", "text").filter(F.col("text").isNotNull())
-    words = T.letter_words(T.strip_repost_prefix("text"))
-    per_post = cur.select("lang", F.size(words).alias("nw"),
-                          F.size(F.filter(words, lambda w: F.array_contains(known, w))).alias("nk"))
-    agg = per_post.groupBy("lang").agg(F.count(F.lit(1)).alias("n_posts"),
-                                       F.sum("nw").cast("bigint").alias("n_words"),
-                                       F.sum("nk").cast("bigint").alias("n_known"))
+    words = cur.select("lang", F.posexplode_outer(T.letter_words(T.strip_repost_prefix("text"))).alias("at", "word"))
+    counts = words.groupBy("lang", "word").agg(F.count("word").alias("n"), F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("posts"))
+    agg = counts.join(opinions, "word", "left").groupBy("lang").agg(
+        F.sum("posts").alias("n_posts"), F.sum("n").alias("n_words"),
+        F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("n_known"))
     return agg.withColumn("coverage", F.when(F.col("n_words") > 0,
                                              F.col("n_known") / F.col("n_words")))
 
@@ -327,8 +325,7 @@ def approx_top_terms(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     and a top-k (no global sort) picks the result.  Exact counts satisfy any
     stated error bound.
     """
-    stop = stop_word_list(read_table(spark, root, "stop_words"))
-    words = T.remove_words(T.letter_tokens("text"), stop)
-    rows = posts(spark, root, "text").select(F.explode(words).alias("word"))
-    counts = rows.groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
+    rows = posts(spark, root, "text").select(F.explode(T.letter_tokens("text")).alias("word"))
+    counts = rows.groupBy("word").agg(F.count(F.lit(1)).alias("n_est")) \
+        .join(load_stopwords(read_table(spark, root, "stop_words")), "word", "left_anti")
     return counts.orderBy(F.desc("n_est"), F.asc("word")).limit(k)

@@ -3,9 +3,8 @@
 Each job reads its input table as a file stream with a declared schema,
 runs with a checkpoint under a fresh folder of the shared checkpoint area
 and an ``availableNow`` trigger, and returns what its sink holds at the
-end, read back as a batch DataFrame.  Pointed at a live landing folder or a
-Kafka topic with a processing-time trigger, the same builders run
-continuously.
+end, read back as a batch DataFrame.  ``source`` replaces the table by any other
+stream of the same columns, such as a Kafka topic.
 """
 
 from __future__ import annotations
@@ -15,17 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeropinion import schemas
+from aeropinion.operators import classifier as C
 from aeropinion.operators.brands import with_brands
 from aeropinion.operators.deliveries import first_deliveries
 from aeropinion.operators.guards import filter_computed
+from aeropinion.operators.lookups import with_category
 from aeropinion.operators.sentiment import with_sentiment
 from aeropinion.plans import sql as Q
 from aeropinion.plans.training import complaint_model_path
 from aeropinion.session import new_run_dir
 from aeropinion.sources import search_index, sql_table
 from aeropinion.sources.batch_files import read_batches, write_batch_once
-from aeropinion.sources.queue import MESSAGE_SCHEMA, decode_messages, write_messages
+from aeropinion.sources.queue import decode_messages, read_messages, write_messages
 from aeropinion.sources.tables import read_table
+from aeropinion.sources.training_lines import LABEL_CODES
 from aeropinion.streaming import jobs as J
 from aeropinion.streaming.sources import read_table_stream
 from aeropinion.functions import text as Tx
@@ -33,27 +35,38 @@ from aeropinion.functions import text as Tx
 from pyspark.ml import PipelineModel
 
 
+def _topic_run(spark: SparkSession, purpose: str, topic: str | None, servers: str | None) -> str:
+    """Where a publishing job keeps its progress: beside a topic that is a folder, so that the next run goes on there."""
+    return f"{topic}-run" if topic and not servers else new_run_dir(spark, purpose)
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _statuses(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    return read_table_stream(spark, root, "statuses", max_files)
+def _statuses(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
+    """The given stream of posts, else the table read as a stream."""
+    return read_table_stream(spark, root, "statuses") if source is None else source
+
+
+def _messages(spark: SparkSession, root: str, source: DataFrame | None = None, max_files: int | None = None) -> DataFrame:
+    """The given stream of queue messages (see ``read_kafka_stream``), else the table read as a stream."""
+    return read_table_stream(spark, root, "queue_messages", max_files) if source is None else source
 
 
-def stream_filtered_posts(spark: SparkSession, root: str) -> DataFrame:
+def stream_filtered_posts(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
     """English deliveries naming a brand, landed as files exactly once."""
     run = new_run_dir(spark, "filtered-posts")
-    out = J.filtered_posts(_statuses(spark, root), read_table(spark, root, "watch_terms"))
+    out = J.filtered_posts(_statuses(spark, root, source), read_table(spark, root, "watch_terms"))
     _finish(J.run_available(out, f"{run}/checkpoint", sink_path=f"{run}/out"))
     return spark.read.schema(out.schema).parquet(f"{run}/out")
 
 
-def stream_dedupe_statuses(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedupe_statuses(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
     """Each post passed on once, as first delivered; seen ids live in checkpointed state."""
-    return _first_seen(spark, _statuses(spark, root), ["user_id", "text", "retweet_count"])
+    return _first_seen(spark, _statuses(spark, root, source), ["user_id", "text", "retweet_count"])
 
 
 def _latest_state(spark: SparkSession, base: str, schema: T.StructType, keys: list[str]) -> DataFrame:
@@ -73,9 +86,9 @@ def _first_seen(spark: SparkSession, stream: DataFrame, columns: list[str]) -> D
     return _latest_state(spark, f"{run}/first", first.schema, ["status_id"])
 
 
-def stream_running_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_running_counts(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
     run = new_run_dir(spark, "running-counts")
-    out = J.running_counts(_statuses(spark, root), read_table(spark, root, "watch_terms"),
+    out = J.running_counts(_statuses(spark, root, source), read_table(spark, root, "watch_terms"),
                            read_table(spark, root, "lexicon"))
     base = f"{run}/totals"
     _finish(J.run_available(out, f"{run}/checkpoint", output_mode="update",
@@ -83,8 +96,8 @@ def stream_running_counts(spark: SparkSession, root: str) -> DataFrame:
     return _latest_state(spark, base, out.schema, ["brand", "sentiment"])
 
 
-def stream_group_messages(spark: SparkSession, root: str) -> DataFrame:
-    first = _first_seen(spark, _statuses(spark, root), ["created_at", "lang", "text"])
+def stream_group_messages(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
+    first = _first_seen(spark, _statuses(spark, root, source), ["created_at", "lang", "text"])
     return J.grouped_messages(first, read_table(spark, root, "watch_terms"))
 
 
@@ -119,14 +132,14 @@ def _windowed(spark: SparkSession, out: DataFrame, purpose: str, columns: list[s
                                                  zip(out.columns, out.schema.fields)]))
 
 
-def stream_windowed_sentiment(spark: SparkSession, root: str, delay: str = "2 hours") -> DataFrame:
-    out = J.windowed_sentiment(_statuses(spark, root), read_table(spark, root, "watch_terms"),
+def stream_windowed_sentiment(spark: SparkSession, root: str, delay: str = "2 hours", source: DataFrame | None = None) -> DataFrame:
+    out = J.windowed_sentiment(_statuses(spark, root, source), read_table(spark, root, "watch_terms"),
                                read_table(spark, root, "lexicon"), delay)
     return _windowed(spark, out, "windowed-sentiment", ["brand", "window_start", "sentiment", "n_posts"])
 
 
-def stream_hourly_brand_volume(spark: SparkSession, root: str, delay: str = "24 hours") -> DataFrame:
-    out = J.hourly_brand_volume(_statuses(spark, root), read_table(spark, root, "watch_terms"), delay)
+def stream_hourly_brand_volume(spark: SparkSession, root: str, delay: str = "24 hours", source: DataFrame | None = None) -> DataFrame:
+    out = J.hourly_brand_volume(_statuses(spark, root, source), read_table(spark, root, "watch_terms"), delay)
     return _windowed(spark, out, "hourly-volume", ["brand", "window_start", "n_posts"])
 
 
@@ -137,10 +150,10 @@ LATE_SCHEMA = T.StructType([T.StructField("status_id", T.LongType()),
                             T.StructField("lateness_s", T.LongType())])
 
 
-def stream_late_rows_quarantine(spark: SparkSession, root: str, max_delay_s: int = 7200) -> DataFrame:
+def stream_late_rows_quarantine(spark: SparkSession, root: str, max_delay_s: int = 7200, source: DataFrame | None = None) -> DataFrame:
     """Late deliveries go to quarantine (repeats collapsed); on-time rows pass to the main output."""
     run = new_run_dir(spark, "late-rows")
-    flagged = J.late_deliveries(_statuses(spark, root), max_delay_s)
+    flagged = J.late_deliveries(_statuses(spark, root, source), max_delay_s)
     # No watermark: it would drop the very rows that this job is to keep.
     late = (flagged.filter(F.col("_late"))
             .dropDuplicates(["status_id", "received_at"])
@@ -153,30 +166,33 @@ def stream_late_rows_quarantine(spark: SparkSession, root: str, max_delay_s: int
     return spark.read.schema(LATE_SCHEMA).parquet(f"{run}/quarantine")
 
 
-def publish_matching_posts(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
+def publish_matching_posts(spark: SparkSession, root: str, topic: str | None = None, servers: str | None = None,
+                           source: DataFrame | None = None, run: str | None = None) -> DataFrame:
     """Publish the text of each English brand post once (first delivery) with a null key.
 
     Every micro-batch publishes the posts that no earlier one has seen, from their first delivery
-    within it; a message that is out can't be recalled. ``topic-seen`` keeps the seen ids.
+    within it; a message that is out can't be recalled. ``topic`` is a folder, or with ``servers`` a
+    Kafka topic. The seen ids and the checkpoint stay in ``run``; passing it again goes on from there.
     """
-    topic = topic or f"{new_run_dir(spark, 'post-topic')}/topic"
+    run = run or _topic_run(spark, "post-topic", topic, servers)
+    topic = topic or f"{run}/topic"
     watch_terms = read_table(spark, root, "watch_terms")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{topic}-seen", ID_SCHEMA).filter(F.col("batch_id") < batch_id)
+        seen = read_batches(spark, f"{run}/seen", ID_SCHEMA).filter(F.col("batch_id") < batch_id)
         new = first_deliveries(batch, ["lang", "text"]).join(seen, "status_id", "left_anti")
-        write_messages(J.brand_posts(J.english(new, nonempty=False), watch_terms), topic, batch_id)
-        write_batch_once(new.select("status_id"), f"{topic}-seen", batch_id)
+        write_messages(J.brand_posts(J.english(new, nonempty=False), watch_terms), topic, batch_id, servers)
+        write_batch_once(new.select("status_id"), f"{run}/seen", batch_id)
 
-    _finish(J.run_available(_statuses(spark, root), f"{topic}-checkpoint", for_each_batch=publish))
-    return read_batches(spark, topic, MESSAGE_SCHEMA).drop("batch_id")
+    _finish(J.run_available(_statuses(spark, root, source), f"{run}/checkpoint", for_each_batch=publish))
+    return read_messages(spark, topic, servers)
 
 
 def queue_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Publish matching posts, then read the topic from the start and decode the values."""
     topic = f"{new_run_dir(spark, 'round-trip-topic')}/topic"
     publish_matching_posts(spark, root, topic)
-    back = read_batches(spark, topic, MESSAGE_SCHEMA)
+    back = read_messages(spark, topic)
     return back.select(F.col("value").cast("string").alias("text"))
 
 
@@ -209,18 +225,49 @@ def queue_sentiment_sink(lexicon: DataFrame, out: str):
 
 
 def sentiment_stream_from_queue(spark: SparkSession, root: str, max_files: int | None = None,
-                                processing_time: str | None = None, run: str | None = None) -> DataFrame:
+                                processing_time: str | None = None, run: str | None = None, source: DataFrame | None = None) -> DataFrame:
     run = run or new_run_dir(spark, "queue-sentiment")
-    stream = read_table_stream(spark, root, "queue_messages", max_files)
+    stream = _messages(spark, root, source, max_files)
     sink = queue_sentiment_sink(read_table(spark, root, "lexicon"), f"{run}/out")
     _finish(J.run_available(stream, f"{run}/checkpoint", for_each_batch=sink,
                             processing_time=processing_time))
     return read_batches(spark, f"{run}/out/rows", QUEUE_OUT_SCHEMA).drop("batch_id")
 
 
-def stream_brand_counts_from_queue(spark: SparkSession, root: str) -> DataFrame:
+ENRICHED_SCHEMA = T.StructType([*QUEUE_OUT_SCHEMA.fields, T.StructField("prediction", T.DoubleType()),
+                                T.StructField("category", T.StringType())])
+
+
+def enrich_queue_to_topic(spark: SparkSession, root: str, topic: str | None = None, servers: str | None = None,
+                          source: DataFrame | None = None, run: str | None = None) -> DataFrame:
+    """The main job fed by the queue: adds sentiment and complaint category, and publishes to a second topic.
+
+    Each message's value is a JSON object. ``topic`` is a folder, or with ``servers`` a Kafka topic. Counts of
+    undecodable messages go to ``dropped`` under the run's folder; passing ``run`` again resumes from its
+    checkpoint. A message that a restart publishes twice is read back once.
+    """
+    run = run or _topic_run(spark, "enrich-queue", topic, servers)
+    topic = topic or f"{run}/topic"
+    model = PipelineModel.load(complaint_model_path(spark, root))
+    lexicon, codes = read_table(spark, root, "lexicon"), read_table(spark, root, "category_codes")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows, dropped = score_message_batch(batch, lexicon)
+        cleaned = rows.withColumn("_original", F.col("text")).withColumn("text", Tx.keep_plain_words("text"))
+        predicted = C.predict(model, cleaned, LABEL_CODES).withColumn("text", F.col("_original"))
+        named = with_category(predicted, codes, "prediction").select(*ENRICHED_SCHEMA.fieldNames())
+        value = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        write_messages(named.select(value.alias("text")), topic, batch_id, servers)
+        write_batch_once(dropped, f"{run}/dropped", batch_id)
+
+    _finish(J.run_available(_messages(spark, root, source), f"{run}/checkpoint", for_each_batch=write))
+    values = read_messages(spark, topic, servers).select(F.from_json(F.col("value").cast("string"), ENRICHED_SCHEMA).alias("m"))
+    return values.select("m.*").dropDuplicates(["topic", "partition", "offset"])
+
+
+def stream_brand_counts_from_queue(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
     run = new_run_dir(spark, "queue-brand-counts")
-    scored = J.scored_messages(read_table_stream(spark, root, "queue_messages"), read_table(spark, root, "lexicon"))
+    scored = J.scored_messages(_messages(spark, root, source), read_table(spark, root, "lexicon"))
     tagged = with_brands(filter_computed(scored, F.col("sentiment").isNotNull()),
                          read_table(spark, root, "watch_terms"), inline=True)
     counts = tagged.select(F.explode_outer("brands").alias("brand"), "sentiment") \
@@ -232,7 +279,7 @@ def stream_brand_counts_from_queue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_to_sql_table(spark: SparkSession, root: str, url: str = sql_table.LOCAL_URL,
-                        table: str | None = None) -> DataFrame:
+                        table: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Scored queue messages inserted into a SQL table, idempotently per micro-batch."""
     run = new_run_dir(spark, "queue-sql")
     table = table or "QUEUE_SENTIMENT_" + run.rsplit("-", 1)[-1].upper()
@@ -243,17 +290,17 @@ def stream_to_sql_table(spark: SparkSession, root: str, url: str = sql_table.LOC
         rows, _ = score_message_batch(batch, lexicon)
         sql_table.write_batch(rows, batch_id, url, table)
 
-    stream = read_table_stream(spark, root, "queue_messages")
+    stream = _messages(spark, root, source)
     _finish(J.run_available(stream, f"{run}/checkpoint", for_each_batch=write))
     return sql_table.read_table(spark, url, table)
 
 
-def enrich_stream_to_index(spark: SparkSession, root: str, index: str | None = None) -> DataFrame:
+def enrich_stream_to_index(spark: SparkSession, root: str, index: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Main job: stream posts, keep English brand posts, score, clean, classify and index them."""
     run = new_run_dir(spark, "enrich-stream")
     index = index or f"{run}/index"
     model = PipelineModel.load(complaint_model_path(spark, root))
-    stream, watch_terms = _statuses(spark, root), read_table(spark, root, "watch_terms")
+    stream, watch_terms = _statuses(spark, root, source), read_table(spark, root, "watch_terms")
     out = J.enriched_posts(stream, watch_terms, read_table(spark, root, "lexicon"), model)
     # A post whose newest delivery no longer qualifies leaves the index.
     changes = out.withColumn(search_index.DELETED, F.lit(False)).unionByName(

@@ -20,7 +20,7 @@ from aeropinion.functions import text as T
 from aeropinion.functions.sampling import md5_keep, md5_unit
 from aeropinion.operators import classifier as C
 from aeropinion.operators import reports
-from aeropinion.operators.lookups import category_names, name_category, stop_word_list
+from aeropinion.operators.lookups import load_stopwords, stop_word_list, with_category, without_stop_words
 from aeropinion.plans.posts import english_brand_posts
 from aeropinion.session import new_run_dir
 from aeropinion.sources.tables import read_table
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 SPLIT_SEED = 12345
 TEST_FRACTION = 0.1
+SALTS = 16
 SENTIMENT_LABELS = (0.0, 1.0, 2.0)
 SENTIMENT_NAMES = ("negative", "neutral", "positive")
 
@@ -73,18 +74,16 @@ def corpus_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
-    names = category_names(read_table(spark, root, "category_codes"))
     counts = parsed_lines(spark, root).good.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("label", name_category(F.col("label"), names).alias("category"), "n")
+    return with_category(counts, read_table(spark, root, "category_codes"), "label").select("label", "category", "n")
 
 
 def sampled_category_counts(spark: SparkSession, root: str, fraction: float = 0.1,
                             seed: int = 10) -> DataFrame:
-    names = category_names(read_table(spark, root, "category_codes"))
     sample = parsed_lines(spark, root).good.filter(md5_keep("line_no", fraction, seed))
     counts = sample.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("label", name_category(F.col("label"), names).alias("category"), "n",
-                         (F.col("n") / F.lit(float(fraction))).alias("n_scaled"))
+    named = with_category(counts, read_table(spark, root, "category_codes"), "label")
+    return named.select("label", "category", "n", (F.col("n") / F.lit(float(fraction))).alias("n_scaled"))
 
 
 def char_trigram_features(spark: SparkSession, root: str) -> DataFrame:
@@ -93,9 +92,8 @@ def char_trigram_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _training_terms(spark: SparkSession, root: str) -> DataFrame:
-    stop = stop_word_list(read_table(spark, root, "stop_words"))
-    terms = T.remove_words(T.whitespace_tokens("text"), stop)
-    return parsed_lines(spark, root).good.select("line_no", terms.alias("terms"))
+    terms = parsed_lines(spark, root).good.select("line_no", T.whitespace_tokens("text").alias("terms"))
+    return without_stop_words(terms, "terms", load_stopwords(read_table(spark, root, "stop_words")), "line_no")
 
 
 def hashed_term_freq(spark: SparkSession, root: str, num_features: int = 1000) -> DataFrame:
@@ -106,14 +104,19 @@ def hashed_term_freq(spark: SparkSession, root: str, num_features: int = 1000) -
 
 
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:
-    """Long-form TF-IDF with ``idf = ln((N + 1) / (df + 1))`` over all parsed lines."""
+    """Long-form TF-IDF with ``idf = ln((N + 1) / (df + 1))`` over all parsed lines.
+
+    The rows of a common term are dealt over ``SALTS`` tasks for the join.
+    """
     terms = _training_terms(spark, root)
     rows = terms.select("line_no", F.explode("terms").alias("term"))
     tf = rows.groupBy("line_no", "term").agg(F.count(F.lit(1)).cast("int").alias("tf"))
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = terms.agg(F.count(F.lit(1))).scalar()
     idf = F.ln((n_docs + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))
-    return tf.join(df_, "term").select("line_no", "term", "tf", idf.alias("idf"),
+    salted = tf.withColumn("_salt", F.pmod(F.hash("line_no"), F.lit(SALTS)))
+    every = df_.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(every, ["term", "_salt"]).select("line_no", "term", "tf", idf.alias("idf"),
                                        (F.col("tf") * idf).alias("tfidf"))
 
 
@@ -187,10 +190,10 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_category_names(spark: SparkSession, root: str) -> DataFrame:
     from aeropinion.plans.corpus import rated_docs
-    names = category_names(read_table(spark, root, "category_codes"))
     docs = rated_docs(spark, root, "text")
     scored = C.predict(load_complaint_model(spark, root), docs, LABEL_CODES)
-    return scored.select("post_ref", "prediction", name_category(F.col("prediction"), names).alias("category"))
+    return with_category(scored, read_table(spark, root, "category_codes"), "prediction") \
+        .select("post_ref", "prediction", "category")
 
 
 def enriched_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -210,9 +213,7 @@ def enrich_posts_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def opinion_by_category(spark: SparkSession, root: str) -> DataFrame:
-    names = category_names(read_table(spark, root, "category_codes"))
-    enriched = enriched_posts(spark, root).withColumn(
-        "category", name_category(F.col("prediction"), names))
+    enriched = with_category(enriched_posts(spark, root), read_table(spark, root, "category_codes"), "prediction")
     return reports.opinion_counts(enriched, ("category",)).select(
         "brand", "sentiment", "category", "n_posts", "share")
 
