@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aeropinion.operators import lookups
 from aeropinion.operators.threads import thread_totals
-from aeropinion.plans import corpus, posts, streams, training, trends
+from aeropinion.plans import corpus, posts, streams, topics, training, trends
 from aeropinion.sources import queue
 from aeropinion.sources.tables import read_table
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -68,6 +68,15 @@ def test_topic_mix(spark, sf0001):
         assert sum(r.share for r in rows) == pytest.approx(1, abs=1e-6)
 
 
+def test_topics_on_all_words(spark, sf0001):
+    words = {r.term for r in corpus.word_counts(spark, sf0001).collect()}
+    rows = topics.topics_from_word_counts(spark, sf0001).collect()
+    assert sorted((r.topic, r["rank"]) for r in rows) == [(t, k) for t in range(3) for k in range(1, 6)]
+    assert {r.term for r in rows} <= words and all(r.weight > 0 for r in rows)
+    fitted = topics.train_topics(spark, sf0001, "small").first()
+    assert (fitted.k, fitted.max_iter, fitted.vocab_size) == (3, 20, len(words))
+
+
 def test_enriched_queue(spark, odd_dir):
     stream = streams.read_table_stream(spark, odd_dir, "queue_messages")
     got = streams.enrich_queue_to_topic(spark, odd_dir, source=stream)
