@@ -5,8 +5,10 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import struct
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,42 +37,61 @@ class BytePairs:
         model = json.loads(file)
         self.ids = model["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        self.strings = {i: s for s, i in (self.ids | self.special).items()}
+        self.strings = np.full(max([*self.ids.values(), *self.special.values()]) + 1, "", object)
+        for string, i in (self.ids | self.special).items():
+            self.strings[i] = string
         self.end = model["model"]["end_of_word_suffix"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
-        self.ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
+        self.size = len(self.strings)
+        self.ranks = {self.ids[a] * self.size + self.ids[b]: i for i, (a, b) in enumerate(merges)}
+        self.merged = [(self.ids[a] * self.size + self.ids[b], self.ids[a + b]) for a, b in merges]
         splits = [p["pattern"]["Regex"] for p in model["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         self.pieces = regex.compile(splits[0].replace(r"\s", r"\p{White_Space}"))
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.letters = _letters()
+        self.letters = [self.ids[x] for x in _letters()]
+        self.last_letters = [self.ids[x + self.end] for x in _letters()]
         self.known: dict[str, bytes] = {}
+        self.known_pieces: dict[str, bytes] = {}
 
     def piece(self, text: str) -> list[int]:
         """Merges the neighbours of lowest rank first, the leftmost among equals."""
-        symbols: list[str | None] = [self.letters[b] for b in text.encode()]
-        symbols[-1] += self.end
-        after, before = [*range(1, len(symbols)), -1], [*range(-1, len(symbols) - 1)]
-        queue = [(self.ranks[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if pair in self.ranks]
+        data, size, ranks = text.encode(), self.size, self.ranks
+        symbols = [self.letters[b] for b in data]
+        symbols[-1] = self.last_letters[data[-1]]
+        n = len(symbols)
+        after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
+        # An entry is a merge's rank, then the place of its left symbol.
+        queue = [ranks[pair] << 32 | i for i in range(n - 1) if (pair := symbols[i] * size + symbols[i + 1]) in ranks]
         heapq.heapify(queue)
         while queue:
-            _, i, pair = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            i = entry & 0xFFFFFFFF
             j = after[i]
-            if symbols[i] != pair[0] or j < 0 or symbols[j] != pair[1]:
+            pair, merged = self.merged[entry >> 32]
+            if j == n or symbols[i] * size + symbols[j] != pair:
                 continue  # one of the two has been merged since
-            symbols[i], symbols[j] = pair[0] + pair[1], None
+            symbols[i], symbols[j] = merged, -size * size
             after[i] = k = after[j]
-            if k >= 0:
+            if k < n:
                 before[k] = i
-            for left, right in ((before[i], i), (i, k)):
-                if left >= 0 and right >= 0 and (pair := (symbols[left], symbols[right])) in self.ranks:
-                    heapq.heappush(queue, (self.ranks[pair], left, pair))
-        return [self.ids[s] for s in symbols if s is not None]
+                if (pair := merged * size + symbols[k]) in ranks:
+                    heapq.heappush(queue, ranks[pair] << 32 | i)
+            if (h := before[i]) >= 0 and (pair := symbols[h] * size + merged) in ranks:
+                heapq.heappush(queue, ranks[pair] << 32 | h)
+        return [s for s in symbols if s >= 0]
 
     def _word(self, word: str) -> bytes:
-        ids = [i for piece in self.pieces.findall(word) for i in self.piece(piece)]
+        known, out = self.known_pieces, []
+        for piece in self.pieces.findall(word):
+            if piece not in known:
+                if len(known) >= CACHED_WORDS:
+                    known.clear()
+                ids = self.piece(piece)
+                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            out.append(known[piece])
         if len(self.known) >= CACHED_WORDS:
             self.known.clear()
-        packed = self.known[word] = np.array(ids, "<u4").tobytes()
+        packed = self.known[word] = b"".join(out)
         return packed
 
     def encode(self, text: str) -> bytes:
@@ -87,6 +108,12 @@ class BytePairs:
         return b"".join(out)
 
 
+@lru_cache(maxsize=2)
+def _vocabulary(file: str) -> BytePairs:
+    """Read once in a worker process: its later tasks find the words already known."""
+    return BytePairs(file)
+
+
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token ids of every text: doc_id, n_tokens and ids, packed as little-endian 32-bit numbers.
 
@@ -97,7 +124,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     file = docs.sparkSession.sparkContext.broadcast(_read(docs.sparkSession, tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(file.value)
+        pairs = _vocabulary(file.value)
         for batch in batches:
             ids = [pairs.encode(text or "") for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
@@ -110,8 +137,7 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
     file = tokens.sparkSession.sparkContext.broadcast(_read(tokens.sparkSession, tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = BytePairs(file.value).strings
-        strings = np.array([strings.get(i, "") for i in range(max(strings) + 1)], object)
+        strings = _vocabulary(file.value).strings
         for batch in batches:
             texts = [" ".join(strings[np.frombuffer(x, "<u4")]) for x in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
