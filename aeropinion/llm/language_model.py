@@ -100,7 +100,7 @@ def seated(customers: np.ndarray, prior: np.ndarray, house: np.ndarray, houses:
     return total / (SWEEPS - SETTLING)
 
 
-def log_probabilities(docs: DataFrame, min_context: int = 100, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+def log_probabilities(docs: DataFrame, min_context: int = 100, block_bytes: int = 2 * blocks.BLOCK_BYTES) -> DataFrame:
     """The log10 probability of every whole text.
 
     Documents train the model unless the CRC-32 of their id, written as text, is
