@@ -1,6 +1,6 @@
 """Scores texts with a hierarchical Pitman-Yor language model learned from the corpus.
 
-Each common word has a restaurant for the words that follow it. A customer is a
+Each word seen in training has a restaurant for the words that follow it. A customer is a
 follower seen in training, a table is a draw from the parent restaurant, which
 all contexts share and which in turn draws from all known words and one unknown
 one. Seats are drawn by Gibbs sweeps, and the numbers of tables are averaged.
@@ -100,14 +100,14 @@ def seated(customers: np.ndarray, prior: np.ndarray, house: np.ndarray, houses:
     return total / (SWEEPS - SETTLING)
 
 
-def log_probabilities(docs: DataFrame, min_context: int = 100, block_bytes: int = 2 * blocks.BLOCK_BYTES) -> DataFrame:
+def log_probabilities(docs: DataFrame, min_context: int = 1, block_bytes: int = 2 * blocks.BLOCK_BYTES) -> DataFrame:
     """The log10 probability of every whole text.
 
     Documents train the model unless the CRC-32 of their id, written as text, is
     1 modulo 5; those are held out. Tokens are lower-cased (A-Z) words, runs of
-    characters other than ASCII white space, and one end mark. A word seen fewer
-    than `min_context` times in training has no restaurant of its own: what
-    follows it is drawn from the shared parent. Null and empty texts have the end
+    characters other than ASCII white space, and one end mark. Every word seen in
+    training has a restaurant of its own; with a larger `min_context`, what follows
+    words seen fewer times is drawn from the shared parent alone. Null and empty texts have the end
     mark only; without training documents every token counts as unknown. Other
     columns than doc_id and text are ignored.
 
@@ -196,7 +196,7 @@ def log_probabilities(docs: DataFrame, min_context: int = 100, block_bytes: int
         low, place = np.unique(kinds & LOW, return_inverse=True)
         at = np.searchsorted(low, words)
         change = blocks.unpacked(sent["tables"], np.float64)[0] - blocks.unpacked(sent["customers"], np.float64)[0]
-        # Followers of common words come as tables, all others as themselves.
+        # Followers in restaurants come as tables, all others as themselves.
         guests = np.where(times > 0, np.maximum(times + np.bincount(at, change, len(low))[place], 1.0), 0.0)
         found = (times > 0).sum()
         tables = seated(np.round(guests), np.full(len(guests), 1 / (found * shards + 1)), np.zeros(len(guests), np.int64), 1)

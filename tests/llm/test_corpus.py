@@ -145,7 +145,7 @@ def test_language_model(docs, texts):
     held = {i for i in texts if zlib.crc32(str(i).encode()) % 5 == 1}
     seen = collections.Counter(w for i in texts if i not in held for w in words[i])
     n, v = sum(seen.values()), len(seen)
-    got = by_id(language_model.log_probabilities(docs, min_context=5, block_bytes=1 << 13))
+    got = by_id(language_model.log_probabilities(docs, block_bytes=1 << 13))
     for i, w in words.items():
         assert (got[i].held_out, got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (i in held, len(w), sum(x in seen for x in w), n)
         assert got[i].base_score == pytest.approx(sum(np.log10((seen[x] + 0.5) / (n + 0.5 * (v + 1))) for x in w))
@@ -153,6 +153,13 @@ def test_language_model(docs, texts):
     assert sum(got[i].score for i in held) > sum(got[i].base_score for i in held)
 
 
+def test_rare_words_foretell_what_follows(spark):
+    pairs = spark.createDataFrame([(i, f"left{i % 50} right{i % 50}") for i in range(500)], "doc_id long, text string")
+    held = [r for r in language_model.log_probabilities(pairs).collect() if r.held_out and r.n_known == 3]
+    # One of 50 words comes first; the second word and the end are all but certain.
+    assert held and all(r.score > np.log10(1 / 50) - 1 for r in held)
+
+
 def test_rules_find_what_labels_show():
     rng = np.random.default_rng(1)
     a, b = rng.random(3000), rng.random(3000)
