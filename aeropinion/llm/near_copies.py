@@ -10,19 +10,18 @@ for a short one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeropinion.llm import blocks, hashing
 from aeropinion.session import shared_dir
 
 COORDINATES, BAND = 80, 4  # at a similarity of 0.8, a pair shares no band of 4 once in 40,000 times
-DEPTHS = (1, 2, 3)  # bands that the keys of nested buckets take in
+ROOM, ROOM_BYTES = 512, 2 << 20  # texts in a slice of a large group, and their bytes
 _POISSON = np.cumsum([np.exp(-1.0) / f for f in (1, 1, 2, 6, 24, 120, 720, 5040, 40320, 362880, 3628800)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -98,13 +97,82 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "sketch"])
 
 
-def _similarity(a: str, b: str, size: int) -> float:
-    """Weighted Jaccard similarity of the shingles of two texts."""
-    both = [x.encode() for x in (a, b)]
-    codes, doc = shingles(np.frombuffer(b"".join(both), np.uint8), np.cumsum([0, *map(len, both)]), size)
-    _, which = np.unique(codes, return_inverse=True)
-    counts = np.bincount(which * 2 + doc, minlength=2 * (int(which.max(initial=-1)) + 1)).reshape(-1, 2)
-    return counts.min(1).sum() / max(1, counts.max(1).sum())
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sketches with one byte of each coordinate."""
+    for batch in batches:
+        short = [np.frombuffer(x, np.uint32).astype(">u4").tobytes()[::4] for x in batch["sketch"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(short, pa.binary())], ["doc_id", "short"])
+
+
+def _forest(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[list[int], list[int]]:
+    """Links that join all of `n` items that `near(item, others)` connects, at most one for each item."""
+    rest, ends = np.arange(n), ([], [])
+    while len(rest) > 1:
+        reached, rest = [int(rest[0])], rest[1:]
+        while reached and len(rest):
+            item = reached.pop()
+            close = near(item, rest)
+            found = rest[close].tolist()
+            if found:
+                ends[0].extend([item] * len(found))
+                ends[1].extend(found)
+                reached += found
+                rest = rest[~close]
+    return ends
+
+
+def _alike_sketches(held: list[bytes], least: float) -> tuple[list[int], list[int]]:
+    """Links between short sketches that agree in `least` coordinates or more."""
+    drawn = np.frombuffer(b"".join(held), np.uint8).reshape(len(held), COORDINATES)
+    return _forest(len(held), lambda i, rest: np.count_nonzero(drawn[rest] == drawn[i], axis=1) >= least)
+
+
+def _alike_texts(held: list[str], size: int, similarity: float) -> tuple[list[int], list[int]]:
+    """Links between texts whose shingles have a weighted Jaccard similarity of `similarity` or more."""
+    texts = [text.encode() for text in held]
+    codes, doc = shingles(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), size)
+    weight = np.bincount(doc, minlength=len(texts))
+    _, strip, times = np.unique(_strips(codes, doc), return_inverse=True, return_counts=True)
+    begins = np.concatenate([[0], np.cumsum(weight)])
+    shared = times[strip] > 1
+    others, owner = strip[shared], doc[shared]
+
+    def near(i: int, rest: np.ndarray) -> np.ndarray:
+        nonlocal others, owner
+        if len(others) > 2 * weight[rest].sum():
+            left = np.isin(owner, rest)
+            others, owner = others[left], owner[left]
+        mine = np.zeros(len(times), bool)
+        mine[strip[begins[i]:begins[i + 1]]] = True
+        both = np.bincount(owner[mine[others]], minlength=len(texts))[rest]
+        return both / np.maximum(1, weight[i] + weight[rest] - both) >= similarity
+
+    return _forest(len(texts), near)
+
+
+def _links(members: DataFrame, value: str, slices: Column, alike: Callable[[list], tuple[list[int], list[int]]]) -> DataFrame:
+    """Links (a, b) that join what `alike` connects among the `members(key, doc_id, ...)` of each key.
+
+    Members of a key are dealt into slices, and every two slices meet in a row of
+    their own, so each pair is compared and no row grows with the key.
+    """
+    kind = dict(members.dtypes)["doc_id"]
+    members = members.withColumn("slices", slices.cast("int")).withColumn("own", F.pmod(F.xxhash64("doc_id"), "slices").cast("int"))
+    meetings = F.transform(F.sequence(F.lit(0), F.col("slices") - 1), lambda i: F.struct(F.least("own", i).alias("low"), F.greatest("own", i).alias("high")))
+    met = members.select("key", "doc_id", value, F.inline(meetings)).groupBy("key", "low", "high").agg(F.collect_list(F.struct("doc_id", value)).alias("met"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, held = batch["ids"], batch["held"]
+            ends = [], []
+            for i in range(len(batch)):
+                first = ids.offsets[i].as_py() - ids.offsets[0].as_py()
+                for side, found in zip(ends, alike(held[i].as_py()), strict=True):
+                    side.extend(first + x for x in found)
+            flat = ids.flatten()
+            yield pa.RecordBatch.from_arrays([flat.take(pa.array(side, pa.int64())) for side in ends], ["a", "b"])
+
+    return met.filter(F.size("met") > 1).select(F.col("met.doc_id").alias("ids"), F.col(f"met.{value}").alias("held")).mapInArrow(run, f"a {kind}, b {kind}")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -139,10 +207,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> Data
     columns than doc_id and text are ignored.
 
     Equal sketches are merged first. Texts that agree in a band of coordinates
-    share a bucket, where each is compared with the first one only, so a group
-    costs as many comparisons as it has members. Buckets of texts that merely
-    share a passage hold smaller ones, of texts that agree further on, with
-    first texts of their own.
+    share a bucket, where all sketches are compared; those that agree well enough
+    connect texts to families. Within a family, whole texts are compared. Either
+    step passes on only as many links as join its members, not all pairs found.
     """
     shared_dir(docs.sparkSession)
     kind = dict(docs.dtypes)["doc_id"]
@@ -150,38 +217,19 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> Data
     drawn = docs.mapInArrow(lambda batches: _sketch(batches, size), f"doc_id {kind}, sketch binary").withColumn("code", F.xxhash64("sketch")).checkpoint()
     merged = drawn.groupBy("code").agg(F.min("doc_id").alias("doc_id"))
     alone = drawn.join(merged, ["code", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
-    around = F.concat("sketch", "sketch")
-    keys = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // BAND - 1)), lambda i: F.struct(
-        *(F.xxhash64(i, F.substring(around, i * 4 * BAND + 1, F.lit(4 * BAND * n))).alias(f"key{n}") for n in DEPTHS)))
-    members, pairs = alone.select("doc_id", F.inline(keys)), []
-    for n in DEPTHS:
-        crowded = members.groupBy(f"key{n}").agg(F.count("*").alias("n"), F.min("doc_id").alias("center")).filter("n > 1").drop("n")
-        members = members.drop("center").join(crowded, f"key{n}").checkpoint()
-        pairs.append(members.filter("doc_id != center").select("doc_id", "center"))
-    pairs = reduce(DataFrame.union, pairs).distinct()
-
-    def other(frame: DataFrame) -> DataFrame:
-        return frame.select(F.col("doc_id").alias("center"), F.col(frame.columns[1]).alias("other"))
-
-    def compared(agree, column: str):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                same = [agree(a, b) for a, b in zip(batch[column].to_pylist(), batch["other"].to_pylist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["center"]], ["doc_id", "center"]).filter(pa.array(same, pa.bool_()))
-        return run
-
-    def may_agree(a: bytes, b: bytes) -> bool:
-        # Four standard deviations below what the wanted similarity gives.
-        least = similarity - 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
-        return np.mean(np.frombuffer(a, np.uint32) == np.frombuffer(b, np.uint32)) >= least
-
-    sketch, found = alone.select("doc_id", "sketch"), f"doc_id {kind}, center {kind}"
-    likely = pairs.join(sketch, "doc_id").join(other(sketch), "center").mapInArrow(compared(may_agree, "sketch"), found).checkpoint()
-    needed = likely.select("doc_id").union(likely.select("center")).distinct()
-    texts = docs.dropDuplicates(["doc_id"]).join(needed, "doc_id", "left_semi").checkpoint()
-    links = likely.join(texts, "doc_id").join(other(texts), "center").mapInArrow(
-        compared(lambda a, b: _similarity(a, b, size) >= similarity, "text"), found)
-    joined = components(links.toDF("a", "b"))
+    keys = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // BAND - 1)), lambda i: F.xxhash64(i, F.substring("sketch", i * 4 * BAND + 1, F.lit(4 * BAND))))
+    members = alone.select("doc_id", F.explode(keys).alias("key"))
+    crowded = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    # A byte of each coordinate will do: chance agreement only adds texts to compare.
+    short = alone.select("doc_id", "sketch").mapInArrow(_shortened, f"doc_id {kind}, short binary")
+    # Four standard deviations below what the wanted similarity gives.
+    least = COORDINATES * similarity - 4 * (COORDINATES * similarity * (1 - similarity)) ** 0.5
+    likely = _links(members.join(crowded, "key").join(short, "doc_id"), "short", F.ceil(F.col("n") / ROOM), lambda held: _alike_sketches(held, least))
+    families = components(likely).select(F.col("node").alias("doc_id"), F.col("smallest").alias("key"))
+    texts = docs.dropDuplicates(["doc_id"]).join(families, "doc_id").checkpoint()
+    sizes = texts.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    slices = F.greatest(F.ceil(F.col("n") / ROOM), F.ceil(F.col("bytes") / ROOM_BYTES), F.lit(1))
+    joined = components(_links(texts.join(sizes, "key"), "text", slices, lambda held: _alike_texts(held, size, similarity)))
     groups = merged.join(joined, merged.doc_id == joined.node, "left").select("code", F.coalesce("smallest", "doc_id").alias("group_id"))
     return drawn.join(groups, "code").select("doc_id", "group_id")
 

@@ -90,6 +90,28 @@ def test_near_copies(docs, texts):
     assert {i: r.group_id for i, r in by_id(near_copies.near_copies(docs)).items()} == group
 
 
+def test_near_copies_among_texts_on_one_template(spark, monkeypatch):
+    pick = random.Random(3)
+
+    def changed(text, n):
+        return [f"own{pick.random()}" if i in places else w for places in [set(pick.sample(range(len(text)), n))] for i, w in enumerate(text)]
+
+    made = [changed([f"word{i}" for i in range(400)], 7) for _ in range(300)]
+    made += [changed(t, 7) for t in made[100:140]]
+    runs = [{tuple(t[j:j + 5]) for j in range(396)} for t in made]
+    group = list(range(len(made)))
+    for a, x in enumerate(runs):
+        for b in range(a):
+            if group[a] != group[b] and len(x & runs[b]) >= 0.8 * len(x | runs[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert 200 < len(set(group)) <= 300
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    for room in (near_copies.ROOM, 50):
+        monkeypatch.setattr(near_copies, "ROOM", room)
+        assert [r.group_id for _, r in sorted(by_id(near_copies.near_copies(docs)).items())] == group
+
+
 def test_line_chunks(docs, texts):
     seen: set[str] = set()
     got = by_id(line_chunks.remove_known_chunks(docs))
