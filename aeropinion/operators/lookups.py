@@ -52,6 +52,14 @@ def inline_lexicon(lexicon: DataFrame) -> InlineLexicon:
     return InlineLexicon(weights=weights, negators=negators)
 
 
+def lexicon_if_small(lexicon: DataFrame) -> DataFrame | InlineLexicon:
+    """The lexicon ready to inline, read once for all micro-batches of a stream; a large one as it is."""
+    try:
+        return inline_lexicon(lexicon)
+    except LookupTooLarge:
+        return lexicon
+
+
 def watch_term_words(watch_terms: DataFrame) -> DataFrame:
     """Each watched term as its distinct lower-case ASCII words; wordless terms are dropped."""
     terms = watch_terms.select("brand", "term", F.array_distinct(ascii_words("term")).alias("words"))

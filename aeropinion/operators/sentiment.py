@@ -19,7 +19,7 @@ from aeropinion.operators.lookups import clean_lexicon, inline_lexicon
 from aeropinion.sources.tables import LookupTooLarge
 
 
-def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
+def with_sentiment(df: DataFrame, lexicon: DataFrame | S.InlineLexicon, text_col: str = "text",
                    strip_prefix: bool = True, id_cols: Sequence[str] = ("status_id",),
                    class_col: str = "class", sentiment_col: str = "sentiment",
                    inline: bool | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "text",
     scored_text = strip_repost_prefix(text_col) if strip_prefix else F.col(text_col)
     if inline is not False:
         try:
-            lex = inline_lexicon(lexicon)
+            lex = lexicon if isinstance(lexicon, S.InlineLexicon) else inline_lexicon(lexicon)
             # Stage the longest sentence and its words as columns so each is
             # computed once per row before the word-level functions read them.
             staged = (df.withColumn("_best", S.longest_sentence(scored_text))

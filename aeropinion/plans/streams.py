@@ -4,7 +4,9 @@ Each job reads its input table as a file stream with a declared schema,
 runs with a checkpoint under a fresh folder of the shared checkpoint area
 and an ``availableNow`` trigger, and returns what its sink holds at the
 end, read back as a batch DataFrame.  ``source`` replaces the table by any other
-stream of the same columns, such as a Kafka topic.
+stream of the same columns, such as a Kafka topic.  ``run`` names the folder in which
+a job keeps its progress: passing that of an earlier run goes on where it stopped, also
+after a failure.  Without it a job starts a new run, which may add to the sink of others.
 """
 
 from __future__ import annotations
@@ -15,16 +17,16 @@ from pyspark.sql import types as T
 
 from aeropinion import schemas
 from aeropinion.operators import classifier as C
-from aeropinion.operators.brands import with_brands
+from aeropinion.operators.brands import terms_if_small, with_brands
 from aeropinion.operators.deliveries import first_deliveries
 from aeropinion.operators.guards import filter_computed
-from aeropinion.operators.lookups import with_category
+from aeropinion.operators.lookups import lexicon_if_small, with_category
 from aeropinion.operators.sentiment import with_sentiment
 from aeropinion.plans import sql as Q
 from aeropinion.plans.training import complaint_model_path
 from aeropinion.session import new_run_dir
 from aeropinion.sources import search_index, sql_table
-from aeropinion.sources.batch_files import read_batches, write_batch_once
+from aeropinion.sources.batch_files import latest_per_key, read_batches, read_totals, run_name, write_batch_once, write_totals
 from aeropinion.sources.queue import decode_messages, read_messages, write_messages
 from aeropinion.sources.tables import read_table
 from aeropinion.sources.training_lines import LABEL_CODES
@@ -56,12 +58,17 @@ def _messages(spark: SparkSession, root: str, source: DataFrame | None = None, m
     return read_table_stream(spark, root, "queue_messages", max_files) if source is None else source
 
 
-def stream_filtered_posts(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
+FILTERED_SCHEMA = T.StructType([*[schemas.STATUSES[c] for c in ("status_id", "received_at", "created_at", "user_id", "lang", "text")],
+                                T.StructField("brands", T.ArrayType(T.StringType()))])
+
+
+def stream_filtered_posts(spark: SparkSession, root: str, source: DataFrame | None = None, run: str | None = None) -> DataFrame:
     """English deliveries naming a brand, landed as files exactly once."""
-    run = new_run_dir(spark, "filtered-posts")
-    out = J.filtered_posts(_statuses(spark, root, source), read_table(spark, root, "watch_terms"))
-    _finish(J.run_available(out, f"{run}/checkpoint", sink_path=f"{run}/out"))
-    return spark.read.schema(out.schema).parquet(f"{run}/out")
+    run = run or new_run_dir(spark, "filtered-posts")
+    watch_terms = terms_if_small(read_table(spark, root, "watch_terms"))
+    _finish(J.run_available(_statuses(spark, root, source), f"{run}/checkpoint",
+                            for_each_batch=lambda df, batch_id: write_batch_once(J.filtered_posts(df, watch_terms), f"{run}/out", batch_id)))
+    return read_batches(spark, f"{run}/out", FILTERED_SCHEMA).drop("batch_id")
 
 
 def stream_dedupe_statuses(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
@@ -69,31 +76,27 @@ def stream_dedupe_statuses(spark: SparkSession, root: str, source: DataFrame | N
     return _first_seen(spark, _statuses(spark, root, source), ["user_id", "text", "retweet_count"])
 
 
-def _latest_state(spark: SparkSession, base: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Final state of an update-mode stream: per key, the row of the latest batch."""
-    rows = read_batches(spark, base, schema)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
-
-
 def _first_seen(spark: SparkSession, stream: DataFrame, columns: list[str]) -> DataFrame:
     """The first delivery of each post by ``received_at``, in whatever order deliveries are read."""
     run = new_run_dir(spark, "first-deliveries")
     first = first_deliveries(stream, ["received_at", *columns])
     _finish(J.run_available(first, f"{run}/checkpoint", output_mode="update",
                             for_each_batch=lambda df, bid: write_batch_once(df, f"{run}/first", bid)))
-    return _latest_state(spark, f"{run}/first", first.schema, ["status_id"])
+    return latest_per_key(read_batches(spark, f"{run}/first", first.schema), ["status_id"])
+
+
+def _totals(spark: SparkSession, out: DataFrame, run: str, keys: list[str]) -> DataFrame:
+    """Run an update-mode aggregation to the end of what is there; its totals, also of earlier runs in the same folder."""
+    _finish(J.run_available(out, f"{run}/checkpoint", output_mode="update",
+                            for_each_batch=lambda df, batch_id: write_totals(df, f"{run}/totals", batch_id, keys)))
+    return read_totals(spark, f"{run}/totals", out.schema, keys)
 
 
-def stream_running_counts(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
-    run = new_run_dir(spark, "running-counts")
+def stream_running_counts(spark: SparkSession, root: str, source: DataFrame | None = None, run: str | None = None) -> DataFrame:
+    """Running number of English brand posts per brand and sentiment, over all that ``run`` has seen."""
     out = J.running_counts(_statuses(spark, root, source), read_table(spark, root, "watch_terms"),
                            read_table(spark, root, "lexicon"))
-    base = f"{run}/totals"
-    _finish(J.run_available(out, f"{run}/checkpoint", output_mode="update",
-                            for_each_batch=lambda df, bid: write_batch_once(df, base, bid)))
-    return _latest_state(spark, base, out.schema, ["brand", "sentiment"])
+    return _totals(spark, out, run or new_run_dir(spark, "running-counts"), ["brand", "sentiment"])
 
 
 def stream_group_messages(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
@@ -143,7 +146,6 @@ def stream_hourly_brand_volume(spark: SparkSession, root: str, delay: str = "24
     return _windowed(spark, out, "hourly-volume", ["brand", "window_start", "n_posts"])
 
 
-ID_SCHEMA = T.StructType([T.StructField("status_id", T.LongType())])
 LATE_SCHEMA = T.StructType([T.StructField("status_id", T.LongType()),
                             T.StructField("received_at", T.TimestampType()),
                             T.StructField("created_at", T.TimestampType()),
@@ -172,19 +174,18 @@ def publish_matching_posts(spark: SparkSession, root: str, topic: str | None = N
 
     Every micro-batch publishes the posts that no earlier one has seen, from their first delivery
     within it; a message that is out can't be recalled. ``topic`` is a folder, or with ``servers`` a
-    Kafka topic. The seen ids and the checkpoint stay in ``run``; passing it again goes on from there.
+    Kafka topic. The posts seen so far are keyed state in the checkpoint of ``run``, so a micro-batch
+    reads only what arrives.
     """
     run = run or _topic_run(spark, "post-topic", topic, servers)
     topic = topic or f"{run}/topic"
-    watch_terms = read_table(spark, root, "watch_terms")
+    watch_terms = terms_if_small(read_table(spark, root, "watch_terms"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{run}/seen", ID_SCHEMA).filter(F.col("batch_id") < batch_id)
-        new = first_deliveries(batch, ["lang", "text"]).join(seen, "status_id", "left_anti")
-        write_messages(J.brand_posts(J.english(new, nonempty=False), watch_terms), topic, batch_id, servers)
-        write_batch_once(new.select("status_id"), f"{run}/seen", batch_id)
+        new = batch.filter("first_seen = last_seen")
+        write_messages(J.brand_posts(J.english(new, nonempty=False), watch_terms), topic, batch_id, servers, run=run_name(run))
 
-    _finish(J.run_available(_statuses(spark, root, source), f"{run}/checkpoint", for_each_batch=publish))
+    _finish(J.run_available(J.seen_posts(_statuses(spark, root, source)), f"{run}/checkpoint", output_mode="update", for_each_batch=publish))
     return read_messages(spark, topic, servers)
 
 
@@ -228,7 +229,7 @@ def sentiment_stream_from_queue(spark: SparkSession, root: str, max_files: int |
                                 processing_time: str | None = None, run: str | None = None, source: DataFrame | None = None) -> DataFrame:
     run = run or new_run_dir(spark, "queue-sentiment")
     stream = _messages(spark, root, source, max_files)
-    sink = queue_sentiment_sink(read_table(spark, root, "lexicon"), f"{run}/out")
+    sink = queue_sentiment_sink(lexicon_if_small(read_table(spark, root, "lexicon")), f"{run}/out")
     _finish(J.run_available(stream, f"{run}/checkpoint", for_each_batch=sink,
                             processing_time=processing_time))
     return read_batches(spark, f"{run}/out/rows", QUEUE_OUT_SCHEMA).drop("batch_id")
@@ -249,7 +250,7 @@ def enrich_queue_to_topic(spark: SparkSession, root: str, topic: str | None = No
     run = run or _topic_run(spark, "enrich-queue", topic, servers)
     topic = topic or f"{run}/topic"
     model = PipelineModel.load(complaint_model_path(spark, root))
-    lexicon, codes = read_table(spark, root, "lexicon"), read_table(spark, root, "category_codes")
+    lexicon, codes = lexicon_if_small(read_table(spark, root, "lexicon")), read_table(spark, root, "category_codes")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows, dropped = score_message_batch(batch, lexicon)
@@ -257,7 +258,7 @@ def enrich_queue_to_topic(spark: SparkSession, root: str, topic: str | None = No
         predicted = C.predict(model, cleaned, LABEL_CODES).withColumn("text", F.col("_original"))
         named = with_category(predicted, codes, "prediction").select(*ENRICHED_SCHEMA.fieldNames())
         value = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        write_messages(named.select(value.alias("text")), topic, batch_id, servers)
+        write_messages(named.select(value.alias("text")), topic, batch_id, servers, run=run_name(run))
         write_batch_once(dropped, f"{run}/dropped", batch_id)
 
     _finish(J.run_available(_messages(spark, root, source), f"{run}/checkpoint", for_each_batch=write))
@@ -265,55 +266,58 @@ def enrich_queue_to_topic(spark: SparkSession, root: str, topic: str | None = No
     return values.select("m.*").dropDuplicates(["topic", "partition", "offset"])
 
 
-def stream_brand_counts_from_queue(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
-    run = new_run_dir(spark, "queue-brand-counts")
+def stream_brand_counts_from_queue(spark: SparkSession, root: str, source: DataFrame | None = None, run: str | None = None) -> DataFrame:
     scored = J.scored_messages(_messages(spark, root, source), read_table(spark, root, "lexicon"))
     tagged = with_brands(filter_computed(scored, F.col("sentiment").isNotNull()),
                          read_table(spark, root, "watch_terms"), inline=True)
     counts = tagged.select(F.explode_outer("brands").alias("brand"), "sentiment") \
         .filter(F.col("brand").isNotNull()).groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_messages"))
-    base = f"{run}/totals"
-    _finish(J.run_available(counts, f"{run}/checkpoint", output_mode="update",
-                            for_each_batch=lambda df, bid: write_batch_once(df, base, bid)))
-    return _latest_state(spark, base, counts.schema, ["brand", "sentiment"])
+    return _totals(spark, counts, run or new_run_dir(spark, "queue-brand-counts"), ["brand", "sentiment"])
 
 
-def stream_to_sql_table(spark: SparkSession, root: str, url: str = sql_table.LOCAL_URL,
-                        table: str | None = None, source: DataFrame | None = None) -> DataFrame:
-    """Scored queue messages inserted into a SQL table, idempotently per micro-batch."""
-    run = new_run_dir(spark, "queue-sql")
-    table = table or "QUEUE_SENTIMENT_" + run.rsplit("-", 1)[-1].upper()
+def stream_to_sql_table(spark: SparkSession, root: str, url: str = sql_table.LOCAL_URL, table: str | None = None,
+                        source: DataFrame | None = None, run: str | None = None) -> DataFrame:
+    """Scored queue messages in a SQL table, once each, however often a run stops or how many runs feed the table."""
+    run = run or new_run_dir(spark, "queue-sql")
+    table = table or f"QUEUE_SENTIMENT_{run_name(run).upper()}"
+    staging = f"STAGED_{run_name(run).upper()}"
     sql_table.create_message_table(spark, url, table)
-    lexicon = read_table(spark, root, "lexicon")
+    lexicon = lexicon_if_small(read_table(spark, root, "lexicon"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows, _ = score_message_batch(batch, lexicon)
-        sql_table.write_batch(rows, batch_id, url, table)
+        sql_table.write_batch(rows, url, table, staging)
 
-    stream = _messages(spark, root, source)
-    _finish(J.run_available(stream, f"{run}/checkpoint", for_each_batch=write))
+    _finish(J.run_available(_messages(spark, root, source), f"{run}/checkpoint", for_each_batch=write))
+    sql_table.drop_staging(spark, url, staging)
     return sql_table.read_table(spark, url, table)
 
 
-def enrich_stream_to_index(spark: SparkSession, root: str, index: str | None = None, source: DataFrame | None = None) -> DataFrame:
-    """Main job: stream posts, keep English brand posts, score, clean, classify and index them."""
-    run = new_run_dir(spark, "enrich-stream")
+def enrich_stream_to_index(spark: SparkSession, root: str, index: str | None = None, source: DataFrame | None = None,
+                           run: str | None = None) -> DataFrame:
+    """Main job: stream posts, keep English brand posts, score, clean, classify and index them.
+
+    The index may hold documents of earlier runs: each post keeps its newest
+    delivery, and leaves the index if that one no longer qualifies.
+    """
+    run = run or new_run_dir(spark, "enrich-stream")
     index = index or f"{run}/index"
     model = PipelineModel.load(complaint_model_path(spark, root))
-    stream, watch_terms = _statuses(spark, root, source), read_table(spark, root, "watch_terms")
-    out = J.enriched_posts(stream, watch_terms, read_table(spark, root, "lexicon"), model)
-    # A post whose newest delivery no longer qualifies leaves the index.
-    changes = out.withColumn(search_index.DELETED, F.lit(False)).unionByName(
-        J.unwanted_posts(stream, watch_terms).withColumn(search_index.DELETED, F.lit(True)), allowMissingColumns=True)
+    watch_terms, lexicon = terms_if_small(read_table(spark, root, "watch_terms")), lexicon_if_small(read_table(spark, root, "lexicon"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        search_index.write_index(batch, index, "status_id", batch_id, version_col="received_at")
+        changes = J.index_changes(batch, watch_terms, lexicon, model)
+        search_index.write_index(changes, index, "status_id", batch_id, version_col="received_at", run=run_name(run))
 
-    _finish(J.run_available(changes, f"{run}/checkpoint", for_each_batch=write))
-    docs = search_index.read_index(spark, index, out.schema, version_type="timestamp")
+    _finish(J.run_available(_statuses(spark, root, source), f"{run}/checkpoint", for_each_batch=write))
+    docs = search_index.read_index(spark, index, INDEX_SCHEMA, version_type="timestamp")
     return docs.select("status_id", "text", "sentiment", "prediction")
 
 
+INDEX_SCHEMA = T.StructType([T.StructField("status_id", T.LongType()), T.StructField("text", T.StringType()),
+                             T.StructField("sentiment", T.StringType()), T.StructField("prediction", T.DoubleType())])
+
+
 # ----------------------------------------------------------------------------------------------
 # Checking SQL (DuckDB) for the final sink content of each stream
 

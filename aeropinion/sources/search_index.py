@@ -5,11 +5,13 @@ with ``es.mapping.id`` set, so a re-sent document overwrites its earlier
 version.  Without one, the index is a folder of bulk JSON-lines batches of
 ``{"_id", "_version", "_source"}``; reading it back applies the same rule:
 one document per id, the one with the greatest version (then the latest
-batch).  Writes are idempotent per batch id.
+batch).  Writes are idempotent per run and batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +30,15 @@ def to_documents(df: DataFrame, id_col: str, version_col: str | None = None) ->
                      .alias("_source"))
 
 
-def write_index(df: DataFrame, index: str, id_col: str, batch_id: int,
-                version_col: str | None = None, fmt: str = "files", options: dict | None = None) -> None:
-    """Write ``df`` as documents with id ``id_col`` into ``index``."""
+def write_index(df: DataFrame, index: str, id_col: str, batch_id: int = 0, version_col: str | None = None,
+                fmt: str = "files", options: dict | None = None, run: str | None = None) -> None:
+    """Write ``df`` as documents with id ``id_col`` into ``index``.
+
+    ``run`` names the run whose batch this is: a batch that it repeats is skipped.
+    Without it, every call is a load of its own.
+    """
     if fmt == "files":
-        write_batch_once(to_documents(df, id_col, version_col), index, batch_id, fmt="json")
+        write_batch_once(to_documents(df, id_col, version_col), index, batch_id, fmt="json", run=run or uuid.uuid4().hex)
         return
     settings = {"es.mapping.id": id_col, "es.mapping.exclude": "_version_ms"}
     if version_col:  # an older delivery never replaces a newer one

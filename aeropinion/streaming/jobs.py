@@ -11,7 +11,7 @@ state lives off-heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aeropinion.functions import text as T
+from aeropinion.functions.sentiment import InlineLexicon
 from aeropinion.operators import classifier as C
-from aeropinion.operators.brands import naming_a_brand, with_brands
+from aeropinion.operators.brands import Terms, naming_a_brand, with_brands
+from aeropinion.operators.deliveries import current_deliveries
 from aeropinion.operators.guards import filter_computed
 from aeropinion.operators.sentiment import with_sentiment
 from aeropinion.sources.queue import decode_messages
+from aeropinion.sources.search_index import DELETED
 from aeropinion.sources.training_lines import LABEL_CODES
 
 
@@ -34,24 +37,44 @@ def english(df: DataFrame, nonempty: bool = True) -> DataFrame:
     return df.filter(ok)
 
 
-def brand_posts(df: DataFrame, watch_terms: DataFrame) -> DataFrame:
-    return naming_a_brand(with_brands(df, watch_terms, inline=True))
+def brand_posts(df: DataFrame, watch_terms: DataFrame | Terms, id_cols: Sequence[str] = ("status_id",)) -> DataFrame:
+    return naming_a_brand(with_brands(df, watch_terms, id_cols=id_cols))
 
 
-def filtered_posts(stream: DataFrame, watch_terms: DataFrame) -> DataFrame:
+def filtered_posts(posts: DataFrame, watch_terms: DataFrame | Terms) -> DataFrame:
     """Every delivery that is English, has text and names a watched brand."""
-    kept = brand_posts(english(stream, nonempty=False), watch_terms)
+    kept = brand_posts(english(posts, nonempty=False), watch_terms, ("status_id", "received_at"))
     return kept.select("status_id", "received_at", "created_at", "user_id", "lang", "text", "brands")
 
 
-def enriched_posts(stream: DataFrame, watch_terms: DataFrame, lexicon: DataFrame,
-                   model: PipelineModel) -> DataFrame:
-    """English brand posts with sentiment, cleaned text and predicted complaint code."""
-    kept = brand_posts(english(stream), watch_terms)
-    scored = with_sentiment(kept, lexicon, inline=True)
+def index_changes(batch: DataFrame, watch_terms: DataFrame | Terms, lexicon: DataFrame | InlineLexicon, model: PipelineModel) -> DataFrame:
+    """What a micro-batch changes in the index: one row per post, from its newest delivery in the batch.
+
+    English brand posts get sentiment, cleaned text and predicted complaint code;
+    all others are marked as deleted, as an earlier delivery may have qualified.
+    Each delivery is tagged once, and only the text of wanted ones is scored.
+    """
+    posts = with_brands(current_deliveries(batch, ["lang", "text"]), watch_terms)
+    wanted = (F.col("lang") == "en") & (F.col("text") != "") & (F.size("brands") > 0)
+    flagged = posts.withColumn(DELETED, ~F.coalesce(wanted, F.lit(False))).select(
+        "status_id", "received_at", DELETED, F.when(~F.col(DELETED), F.col("text")).alias("text"))
+    scored = with_sentiment(flagged, lexicon)
     cleaned = scored.withColumn("text", T.keep_plain_words(T.strip_repost_prefix("text")))
-    predicted = C.predict(model, cleaned.select("status_id", "received_at", "text", "sentiment"), LABEL_CODES)
-    return predicted.select("status_id", "received_at", "text", "sentiment", "prediction")
+    predicted = C.predict(model, cleaned.select("status_id", "received_at", DELETED, "text", "sentiment"), LABEL_CODES)
+    return predicted.select("status_id", "received_at", DELETED, "text", "sentiment", "prediction")
+
+
+def seen_posts(stream: DataFrame) -> DataFrame:
+    """Each post of a micro-batch with when it was first and last seen, and the text of its first delivery if English.
+
+    Both times are those of micro-batches, so they are equal in the first one that
+    has the post. All posts seen are keyed state (update mode).
+    """
+    text = F.when(F.col("lang") == "en", F.col("text"))
+    rows = stream.select("status_id", "received_at", "lang", text.alias("text"), F.current_timestamp().alias("_now"))
+    first = rows.groupBy("status_id").agg(F.min_by(F.struct("lang", "text"), F.col("received_at")).alias("_first"),
+                                          F.min("_now").alias("first_seen"), F.max("_now").alias("last_seen"))
+    return first.select("status_id", "_first.lang", "_first.text", "first_seen", "last_seen")
 
 
 def scored_messages(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -108,13 +131,6 @@ def grouped_messages(first: DataFrame, watch_terms: DataFrame) -> DataFrame:
     return groups.select("brand", "hour", F.col("m.text").alias("messages"), F.size("m").cast("int").alias("n"))
 
 
-def unwanted_posts(stream: DataFrame, watch_terms: DataFrame) -> DataFrame:
-    """Deliveries that don't belong in the index; they replace earlier ones that did."""
-    wanted = (F.col("lang") == "en") & (F.col("text") != "") & (F.size("brands") > 0)
-    return filter_computed(with_brands(stream, watch_terms, inline=True), ~F.coalesce(wanted, F.lit(False))) \
-        .select("status_id", "received_at")
-
-
 def late_deliveries(stream: DataFrame, max_delay_s: int = 7200) -> DataFrame:
     lateness = F.unix_micros("received_at") - F.unix_micros("created_at")
     return stream.withColumn("_late", lateness > F.lit(max_delay_s * 1_000_000))
