@@ -5,50 +5,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CUT_EVERY = 3  # lines in a chunk, on average
+CHUNKINGS = 16  # ways to cut the same lines; of a passage of five lines about 95% fall into a chunk of its own
+CUTS_IN_TEN = 3
 
 
-def chunks(text: Column) -> Column:
-    """The text's chunks, each line led by an x.
+def chunks(codes: str) -> Column:
+    """All chunks of two lines or more of an array of line hashes, as at (the first line's number) and lines (their hashes).
 
-    A cut falls between two lines if the hash of their hashes says so, wherever
-    they stand, so shared passages are cut alike. Every line starts with an x,
-    so an empty line can only be a cut.
+    Each chunking rolls over the lines and cuts before or after a line if the
+    line's own hash says so. Hence a passage is cut alike wherever it stands, and
+    its first and last lines can end a chunk whatever lies beside them.
     """
-    lines = F.split(text, "\n", -1)
-    codes = F.transform(lines, lambda line: F.xxhash64(line))
-    before = F.concat(F.array(F.lit(None).cast("bigint")), codes)
-    cuts = F.zip_with(before, codes, lambda a, b: a.isNotNull() & (F.pmod(F.xxhash64(a, b), F.lit(CUT_EVERY)) == 0))
-    marked = F.zip_with(lines, cuts, lambda line, cut: F.concat(F.when(cut, "\n").otherwise(""), F.lit("x"), line))
-    return F.split(F.array_join(marked, "\n"), "\n\n", -1)
+    n = F.size(codes)
+    says = lambda *x: F.pmod(F.xxhash64(*x), F.lit(10)) < CUTS_IN_TEN
+    cut = lambda k, i: (i == 0) | (i == n) | says(F.get(codes, i), k) | says(k, F.get(codes, i - 1))
+
+    def chunking(k: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), n), lambda i: cut(k, i))
+
+    def between(cuts: Column) -> Column:
+        spans = F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), lambda a, b: F.struct(a.alias("at"), (b - a).alias("n")))
+        return F.transform(F.filter(spans, lambda x: x["n"] > 1), lambda x: F.struct(x["at"].alias("at"), F.slice(codes, x["at"] + 1, x["n"]).alias("lines")))
+
+    return F.flatten(F.transform(F.transform(F.sequence(F.lit(1), F.lit(CHUNKINGS)), chunking), between))
+
+
+def _place() -> Column:
+    """Orders chunks by document, then the text's hash, then position, in one number."""
+    doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).cast("decimal(19,0)")
+    return doc * F.lit(1 << 55).cast("decimal(17,0)") + (F.pmod("_row", F.lit(1 << 24)) * (1 << 31) + F.col("at"))
 
 
 def remove_known_chunks(docs: DataFrame) -> DataFrame:
     """`docs` with a new text: without the chunks of two lines or more that stand earlier in the corpus.
 
-    Earlier means in a document of smaller doc_id (an integer), or further up in
-    the same one; the first copy stays. Chunks count as equal if all their bytes
-    are. All rows and columns are kept; a text may become empty, and null stays
-    null. Adds n_lines and n_removed, which replace columns of those names. Rows
-    repeated with the same id are treated alike.
+    Earlier means in a document of smaller doc_id (an integer; null comes last), or
+    further up in the same one. The first copy of a chunk stays, so each removed line
+    has an equal one left. Chunks are compared by the hashes of their lines, and lines
+    of one hash by their bytes; should any differ, all their chunks stay. All rows and
+    columns are kept; a text may become empty, and null stays null. Adds n_lines and
+    n_removed, which replace columns of those names. Different texts of one id are told
+    apart, in an order that follows from their hashes; equal rows are treated alike.
     """
     docs = docs.drop("n_lines", "n_removed")
-    # Several lines: an x after a line break. A place orders chunks by document, then position.
-    placed = docs.select("doc_id", F.posexplode(chunks(F.col("text"))).alias("at", "chunk")).filter(F.contains("chunk", F.lit("\n")))
-    placed = placed.withColumns({"code": F.xxhash64("chunk"), "place": F.col("doc_id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("at")})
-    copies = placed.groupBy("code", "chunk").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    # Different chunks of one hash would share a row here; they all stay.
-    known = copies.groupBy("code").agg(F.count("*").alias("kinds"), F.max("n").alias("n"), F.min("first").alias("first")).filter("kinds = 1 and n > 1")
-    gone = placed.drop("chunk").join(known.select("code", "first"), "code").filter("place > first").groupBy("doc_id").agg(F.collect_set("at").alias("_gone"))
-    parts = chunks(F.col("text"))
-    rest = F.array_join(F.filter(parts, lambda part, i: ~F.array_contains("_gone", i)), "\n")
-    lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
-    names = [name for name in docs.columns if name != "text"]
-    cut = docs.join(gone, "doc_id", "left").withColumns({"_rest": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.regexp_replace(rest, "(?md)^x", "")), "n_lines": F.coalesce(lines, F.lit(0)).cast("bigint")})
-    left = F.when(F.col("_gone").isNull(), F.col("n_lines")).otherwise(
-        F.aggregate(F.filter(parts, lambda part, i: ~F.array_contains("_gone", i)), F.lit(0).cast("bigint"), lambda n, part: n + F.size(F.split(part, "\n", -1))))
-    cut = cut.withColumn("n_removed", F.col("n_lines") - left).drop("text").withColumnRenamed("_rest", "text")
-    return cut.select(*[name if name in names else "text" for name in docs.columns], "n_lines", "n_removed")
+    row = F.xxhash64("text", "doc_id")
+    texts = docs.select("doc_id", row.alias("_row"), F.split("text", "\n", -1).alias("_lines"))
+    coded = texts.select("doc_id", "_row", F.transform("_lines", lambda line: F.xxhash64(line)).alias("_codes"))
+    placed = coded.select("doc_id", "_row", F.inline(chunks("_codes"))).select("_row", "at", "lines", _place().alias("place"))
+    known = placed.groupBy("lines").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
+    each = texts.select(F.explode("_lines").alias("line")).groupBy(F.xxhash64("line").alias("code")).agg(F.min("line").alias("a"), F.max("line").alias("b"))
+    unequal = known.select("lines", F.explode("lines").alias("code")).join(each.filter("a != b").select("code"), "code", "left_semi")
+    known = known.join(unequal.select("lines").distinct(), "lines", "left_anti")
+    numbers = F.sequence("at", F.col("at") + F.size("lines") - 1)
+    gone = placed.join(known, "lines").filter("place > first").groupBy("_row").agg(F.array_distinct(F.flatten(F.collect_list(numbers))).alias("_gone"))
+    cut = docs.withColumn("_row", row).join(gone, "_row", "left").withColumn("_lines", F.split("text", "\n", -1))
+    cut = cut.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).cast("bigint"))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    rest = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
+    cut = cut.withColumns({"text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest), "n_removed": F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint")})
+    return cut.withColumn("n_removed", F.greatest("n_removed", F.lit(0))).select(*docs.columns, "n_lines", "n_removed")
 
 
 def new_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,14 +197,41 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def _text_id(text: str = "text") -> Column:
+    """Names a text by its hash, so that documents without an id, or with one id, are told apart."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
     """The group of near copies of each document: doc_id and group_id, the group's smallest doc_id.
 
     Two texts are near copies if the weighted Jaccard similarity of their runs of
     `size` words (ASCII case ignored) reaches `similarity`; groups join what near
     copies connect. Texts of fewer words count as one run; null and empty texts
-    are copies of each other. A document without copies is its own group. Other
-    columns than doc_id and text are ignored.
+    are copies of each other. A document without copies is its own group. One row
+    comes back for each row, also for repeated or null ids; a group in which no
+    document has an id has none either. Other columns than doc_id and text are
+    ignored.
+    """
+    rows = docs.select("doc_id", _text_id().alias("text_id")).join(text_groups(docs, similarity, size), "text_id").checkpoint()
+    firsts = rows.groupBy("text_group").agg(F.min("doc_id").alias("group_id"))
+    return rows.join(firsts, "text_group").select("doc_id", "group_id")
+
+
+def one_of_each(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
+    """`docs` with one row of each group of near copies: that of the smallest doc_id, rows without one last."""
+    rows = docs.select("doc_id", _text_id().alias("_text_id"))
+    groups = text_groups(docs, similarity, size).withColumnRenamed("text_id", "_text_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text_id")
+    firsts = rows.join(groups, "_text_id").groupBy("text_group").agg(F.min(order).alias("_first")).select("_first.doc_id", "_first._text_id")
+    firsts = firsts.select(F.col("doc_id").alias("_first_id"), F.col("_text_id").alias("_first_text"))
+    named = docs.withColumn("_text_id", _text_id())
+    kept = named.join(firsts, F.col("doc_id").eqNullSafe(F.col("_first_id")) & (F.col("_text_id") == F.col("_first_text")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text_id"]).drop("_text_id")
+
+
+def text_groups(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> DataFrame:
+    """The group of each distinct text: text_id (its hash) and text_group, the group's smallest hash.
 
     Equal sketches are merged first. Texts that agree in a band of coordinates
     share a bucket, where all sketches are compared; those that agree well enough
@@ -212,8 +239,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> Data
     step passes on only as many links as join its members, not all pairs found.
     """
     shared_dir(docs.sparkSession)
-    kind = dict(docs.dtypes)["doc_id"]
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    kind = "bigint"
+    docs = docs.select(_text_id().alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     drawn = docs.mapInArrow(lambda batches: _sketch(batches, size), f"doc_id {kind}, sketch binary").withColumn("code", F.xxhash64("sketch")).checkpoint()
     merged = drawn.groupBy("code").agg(F.min("doc_id").alias("doc_id"))
     alone = drawn.join(merged, ["code", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
@@ -230,8 +257,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> Data
     sizes = texts.groupBy("key").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
     slices = F.greatest(F.ceil(F.col("n") / ROOM), F.ceil(F.col("bytes") / ROOM_BYTES), F.lit(1))
     joined = components(_links(texts.join(sizes, "key"), "text", slices, lambda held: _alike_texts(held, size, similarity)))
-    groups = merged.join(joined, merged.doc_id == joined.node, "left").select("code", F.coalesce("smallest", "doc_id").alias("group_id"))
-    return drawn.join(groups, "code").select("doc_id", "group_id")
+    groups = merged.join(joined, merged.doc_id == joined.node, "left").select("code", F.coalesce("smallest", "doc_id").alias("text_group"))
+    return drawn.groupBy("doc_id").agg(F.first("code").alias("code")).join(groups, "code").select(F.col("doc_id").alias("text_id"), "text_group")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

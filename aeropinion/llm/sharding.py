@@ -19,8 +19,12 @@ def _prefix(address: Column, depth: Column | int) -> Column:
     return F.call_function("shiftright", address, (F.lit(BITS) - depth).cast("int"))
 
 
+def _address(key: str) -> Column:
+    return F.shiftleft(F.pmod(F.xxhash64(key), F.lit(1 << KEY_BITS)), ROW_BITS) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << ROW_BITS))
+
+
 def assign_shards(docs: DataFrame, limit_bytes: int, key: str = "doc_id", step: int = 8) -> DataFrame:
-    """The shard of each document: doc_id, shard (its hash bits) and shard_bytes of text.
+    """The shard of each document: doc_id, shard (its hash bits), shard_bytes of text and address.
 
     A shard holds all documents whose address starts with its bits. The address
     is a hash of `key`, then of the row itself: documents with one key stay
@@ -31,8 +35,7 @@ def assign_shards(docs: DataFrame, limit_bytes: int, key: str = "doc_id", step:
     that fits is one shard, named by no bits.
     """
     shared_dir(docs.sparkSession)
-    address = F.shiftleft(F.pmod(F.xxhash64(key), F.lit(1 << KEY_BITS)), ROW_BITS) + F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << ROW_BITS))
-    items = docs.select("doc_id", address.alias("address"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("size")).checkpoint()
+    items = docs.select("doc_id", _address(key).alias("address"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("size")).checkpoint()
     total = items.agg(F.sum("size")).first()[0] or 0
     depth, above, left, dealt = min(BITS, max(0, math.ceil(math.log2(max(1, total / limit_bytes)))) + 3), 0, items, []
     while True:
@@ -49,14 +52,20 @@ def assign_shards(docs: DataFrame, limit_bytes: int, key: str = "doc_id", step:
             break
         above, depth = depth + 1, min(BITS, depth + step)
     name = F.when(F.col("shard.bits") == 0, "").otherwise(F.lpad(F.bin("shard.prefix"), F.col("shard.bits"), F.lit("0")))
-    return reduce(DataFrame.union, dealt).select("doc_id", name.alias("shard"), "shard.shard_bytes")
+    return reduce(DataFrame.union, dealt).select("doc_id", name.alias("shard"), "shard.shard_bytes", "address")
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
-    """Writes `docs` to a new folder, one subfolder for each shard."""
-    docs.join(shards.select("doc_id", "shard"), "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, shards: DataFrame, path: str, key: str = "doc_id") -> None:
+    """Writes every row of `docs` to a new folder, one subfolder for each shard.
+
+    `shards` comes from `assign_shards` with the same `docs` and `key`. A column
+    called shard is left out.
+    """
+    places = shards.select("address", F.concat(F.lit("s"), "shard").alias("shard")).distinct()
+    rows = docs.drop("shard").withColumn("_address", _address(key))
+    rows.join(places, F.col("_address") == F.col("address")).drop("_address", "address").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def source_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals `documents` into shards of at most 64 MB of text, keeping a source together where it fits."""
-    return assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), 64 << 20, "source")
+    return assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), 64 << 20, "source").drop("address")

@@ -105,8 +105,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, filter_bytes: int = 256 << 20
     """Adds host, path, rule and verdict to `pages(page_id, url)`; other columns are dropped.
 
     `rules(host, path, verdict)` fit their host and its subdomains where the url's
-    path starts with theirs. The longest decides: its text is `rule`, its verdict
-    `block` or `allow`. Without one, rule is null and the url allowed. A null url
+    path starts with theirs. The longest decides, of equals the last in byte order:
+    its text is `rule`, its verdict `block` or `allow`. Without one, rule is null and the url allowed. A null url
     or one without `://` has an empty host and path. A rule listed with both
     verdicts blocks. Rows repeated with the same id are judged alike.
 
@@ -119,14 +119,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, filter_bytes: int = 256 << 20
     rules = rules.groupBy(F.concat("host", "path").alias("key")).agg(F.max("verdict").alias("verdict"), F.max(F.size(F.split("host", r"\."))).alias("labels"), F.max(F.length("path")).alias("length"))
     # A url can only meet rules of a listed shape: so many labels, so long a path.
     shapes = sorted(tuple(r) for r in rules.select("labels", "length").distinct().collect())
+    longest = lambda a, b: F.when(F.length(a) != F.length(b), F.length(b) - F.length(a)).when(a > b, -1).when(a < b, 1).otherwise(0)
     keys = [F.when(F.length("path") >= n, F.concat(F.substring_index("host", ".", -k), F.substring("path", 1, n))) for k, n in shapes]
-    keys = F.array_sort(F.array_distinct(F.array_compact(F.array(*keys))), lambda a, b: F.length(b) - F.length(a)) if keys else F.array().cast("array<string>")
+    keys = F.array_sort(F.array_distinct(F.array_compact(F.array(*keys))), longest) if keys else F.array().cast("array<string>")
     asked = pages.withColumn("keys", keys)
     if rules.count() * 16 > filter_bytes:
         fits = asked.select("host", "path", F.explode("keys").alias("key")).distinct().join(rules, "key")
         best = fits.groupBy("host", "path").agg(F.max(F.struct(F.length("key"), "key", "verdict")).alias("best"))
         return pages.join(best, ["host", "path"], "left").select("page_id", "host", "path", F.col("best.key").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))
-    universe = asked.select(F.explode("keys").alias("key")).distinct().join(F.broadcast(rules.select("key", "verdict")), "key", "left").select(*_hashed(F.col("key")), "verdict").checkpoint()
+    universe = asked.select(F.explode("keys").alias("key")).distinct().join(rules.select("key", "verdict"), "key", "left").select(*_hashed(F.col("key")), "verdict").checkpoint()
     levels = {v: cascade(rules.filter(F.col("verdict") == v).select(*_hashed(F.col("key"))),
                          universe.filter(~F.col("verdict").eqNullSafe(v)).select("h1", "h2")) for v in ("block", "allow")}
     sent = pages.sparkSession.sparkContext.broadcast(levels)
