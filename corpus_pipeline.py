@@ -29,14 +29,16 @@ def drop_known_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, that of the smallest id."""
-    firsts = near_copies.near_copies(docs).filter(F.col("doc_id").eqNullSafe(F.col("group_id"))).select(F.col("doc_id").alias("_first_id"))
-    return docs.dropDuplicates(["doc_id"]).join(firsts, F.col("doc_id").eqNullSafe(F.col("_first_id")), "left_semi")
+    return near_copies.one_of_each(docs).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold text of `benchmark`."""
-    found = decontamination.find_benchmark_text(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drops documents that hold text of `benchmark`; texts go by their hash, so ids may be missing or repeat."""
+    named = docs.withColumn("_text_id", F.xxhash64("text"))
+    texts = named.select(F.col("_text_id").alias("doc_id"), "text")
+    found = decontamination.find_benchmark_text(texts, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    leaks = found.filter("n_hit > 0").select(F.col("doc_id").alias("_text_id")).distinct()
+    return named.join(leaks, "_text_id", "left_anti").select(*docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
