@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000  # about 20 MB
 
 
 def _letters() -> list[str]:
@@ -94,6 +94,10 @@ class BytePairs:
         packed = self.known[word] = b"".join(out)
         return packed
 
+    def forget(self) -> None:
+        """Frees the known words, as the worker process may live on for other work."""
+        self.known, self.known_pieces = {}, {}
+
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit numbers."""
         out = []
@@ -110,7 +114,7 @@ class BytePairs:
 
 @lru_cache(maxsize=2)
 def _vocabulary(file: str) -> BytePairs:
-    """Read once in a worker process: its later tasks find the words already known."""
+    """Read once in a worker process."""
     return BytePairs(file)
 
 
@@ -125,9 +129,12 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _vocabulary(file.value)
-        for batch in batches:
-            ids = [pairs.encode(text or "") for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+        try:
+            for batch in batches:
+                ids = [pairs.encode(text or "") for text in batch["text"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+        finally:
+            pairs.forget()
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens bigint, ids binary")
 
