@@ -30,7 +30,6 @@ log = logging.getLogger(__name__)
 
 SPLIT_SEED = 12345
 TEST_FRACTION = 0.1
-SALTS = 16
 SENTIMENT_LABELS = (0.0, 1.0, 2.0)
 SENTIMENT_NAMES = ("negative", "neutral", "positive")
 
@@ -106,7 +105,8 @@ def hashed_term_freq(spark: SparkSession, root: str, num_features: int = 1000) -
 def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     """Long-form TF-IDF with ``idf = ln((N + 1) / (df + 1))`` over all parsed lines.
 
-    The rows of a common term are dealt over ``SALTS`` tasks for the join.
+    Each term's frequency is joined to its rows; Spark splits the rows of a very
+    common term over several tasks when it sees their size (adaptive skew join).
     """
     terms = _training_terms(spark, root)
     rows = terms.select("line_no", F.explode("terms").alias("term"))
@@ -114,10 +114,7 @@ def tf_idf(spark: SparkSession, root: str) -> DataFrame:
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = terms.agg(F.count(F.lit(1))).scalar()
     idf = F.ln((n_docs + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))
-    salted = tf.withColumn("_salt", F.pmod(F.hash("line_no"), F.lit(SALTS)))
-    every = df_.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(every, ["term", "_salt"]).select("line_no", "term", "tf", idf.alias("idf"),
-                                       (F.col("tf") * idf).alias("tfidf"))
+    return tf.join(df_, "term").select("line_no", "term", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("tfidf"))
 
 
 # ----------------------------------------------------------------------------------------------
