@@ -5,29 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHUNKINGS = 16  # ways to cut the same lines; of a passage of five lines about 95% fall into a chunk of its own
-CUTS_IN_TEN = 3
+CHUNKINGS = 16  # ways to cut the same lines; of a passage of five lines over 95% fall into a chunk of its own
+PAIRS = 0x5555555555555555  # every other bit
 
 
-def chunks(codes: str) -> Column:
-    """All chunks of two lines or more of an array of line hashes, as at (the first line's number) and lines (their hashes).
+def with_chunks(coded: DataFrame) -> DataFrame:
+    """Rows of `coded(_codes)` once for each chunk of two lines or more: at (the first line's number) and lines (their hashes).
 
-    Each chunking rolls over the lines and cuts before or after a line if the
-    line's own hash says so. Hence a passage is cut alike wherever it stands, and
-    its first and last lines can end a chunk whatever lies beside them.
+    Each chunking rolls over the lines and cuts before or after one line in four:
+    where two bits of the line's own hash are zero. Hence a passage is cut alike
+    wherever it stands, and its first and last lines can end a chunk whatever lies
+    beside them. A stretch that several chunkings give comes once.
     """
-    n = F.size(codes)
-    says = lambda *x: F.pmod(F.xxhash64(*x), F.lit(10)) < CUTS_IN_TEN
-    cut = lambda k, i: (i == 0) | (i == n) | says(F.get(codes, i), k) | says(k, F.get(codes, i - 1))
+    n, none = F.size("_codes"), F.lit(0).cast("bigint")
+    set_bits = lambda x: x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(PAIRS))
+    inner = F.zip_with(F.slice("_codes", 2, F.greatest(n - 1, F.lit(0))), F.slice("_codes", 1, F.greatest(n - 1, F.lit(0))),
+                       lambda line, above: set_bits(line).bitwiseAND(set_bits(F.xxhash64(above))))
+    coded = coded.withColumn("_whole", F.concat(F.array(none), inner, F.array(none)))
 
-    def chunking(k: Column) -> Column:
-        return F.filter(F.sequence(F.lit(0), n), lambda i: cut(k, i))
+    def cuts(k: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), n), lambda i: F.call_function("shiftright", F.get("_whole", i), k).bitwiseAND(F.lit(1)) == 0)
 
-    def between(cuts: Column) -> Column:
-        spans = F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), lambda a, b: F.struct(a.alias("at"), (b - a).alias("n")))
-        return F.transform(F.filter(spans, lambda x: x["n"] > 1), lambda x: F.struct(x["at"].alias("at"), F.slice(codes, x["at"] + 1, x["n"]).alias("lines")))
-
-    return F.flatten(F.transform(F.transform(F.sequence(F.lit(1), F.lit(CHUNKINGS)), chunking), between))
+    # A stretch is one number: where it starts, then how many lines it has.
+    packed = lambda cuts: F.zip_with(cuts, F.slice(cuts, 2, F.size(cuts)), lambda a, b: F.when(b - a > 1, F.shiftleft(a.cast("bigint"), 31) + (b - a)))
+    every = F.transform(F.transform(F.sequence(F.lit(0), F.lit(2 * CHUNKINGS - 2), F.lit(2)), cuts), packed)
+    found = coded.withColumn("_span", F.explode(F.array_compact(F.array_distinct(F.flatten(every)))))
+    at = F.shiftright("_span", 31).cast("int")
+    return found.withColumns({"at": at, "lines": F.slice("_codes", at + 1, F.col("_span").bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))})
 
 
 def _place() -> Column:
@@ -49,15 +53,18 @@ def remove_known_chunks(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed")
     row = F.xxhash64("text", "doc_id")
-    texts = docs.select("doc_id", row.alias("_row"), F.split("text", "\n", -1).alias("_lines"))
-    coded = texts.select("doc_id", "_row", F.transform("_lines", lambda line: F.xxhash64(line)).alias("_codes"))
-    placed = coded.select("doc_id", "_row", F.inline(chunks("_codes"))).select("_row", "at", "lines", _place().alias("place"))
-    known = placed.groupBy("lines").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
-    each = texts.select(F.explode("_lines").alias("line")).groupBy(F.xxhash64("line").alias("code")).agg(F.min("line").alias("a"), F.max("line").alias("b"))
-    unequal = known.select("lines", F.explode("lines").alias("code")).join(each.filter("a != b").select("code"), "code", "left_semi")
-    known = known.join(unequal.select("lines").distinct(), "lines", "left_anti")
-    numbers = F.sequence("at", F.col("at") + F.size("lines") - 1)
-    gone = placed.join(known, "lines").filter("place > first").groupBy("_row").agg(F.array_distinct(F.flatten(F.collect_list(numbers))).alias("_gone"))
+    texts = docs.select("doc_id", row.alias("_row"), F.split("text", "\n", -1).alias("_lines")).filter(F.size("_lines") > 1)
+    # Lines that share a hash but differ in a byte are left out, and with them their chunks.
+    lines = texts.select(F.explode("_lines").alias("line")).distinct()
+    unequal = lines.groupBy(F.xxhash64("line").alias("code")).agg(F.count("*").alias("kinds")).filter("kinds > 1").agg(F.collect_set("code")).scalar()
+    placed = with_chunks(texts.select("doc_id", "_row", F.transform("_lines", lambda line: F.xxhash64(line)).alias("_codes")))
+    name = [F.xxhash64("lines").alias("name"), F.hash("lines").alias("name2")]  # 96 bits tell lists of lines apart
+    placed = placed.select("doc_id", "_row", "at", F.size("lines").alias("n"), *name, F.arrays_overlap("lines", unequal).alias("doubtful"))
+    known = placed.groupBy("name", "name2").agg(F.min(_place()).alias("first"), F.count("*").alias("copies"), F.bool_or("doubtful").alias("unsure"))
+    known = known.filter("copies > 1 and not unsure").select("name", "name2", "first")
+    again = placed.drop("doubtful").join(known, ["name", "name2"]).filter(_place() > F.col("first"))
+    numbers = F.sequence("at", F.col("at") + F.col("n") - 1)
+    gone = again.groupBy("_row").agg(F.array_distinct(F.flatten(F.collect_list(numbers))).alias("_gone"))
     cut = docs.withColumn("_row", row).join(gone, "_row", "left").withColumn("_lines", F.split("text", "\n", -1))
     cut = cut.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).cast("bigint"))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
