@@ -76,3 +76,19 @@ def thread_totals(links: DataFrame) -> DataFrame:
     in_rings = placed.select("node", (F.sum(F.col("size") + 1).over(ring) - 1).alias("size"),
                              (F.greatest(before_cut, past_cut) + F.col("_behind")).cast("int").alias("depth"))
     return hanging.join(rings, "node", "left_anti").union(in_rings)
+
+
+def first_answers(posts: DataFrame, hours: int) -> DataFrame:
+    """Each complaint with the earliest answer of another account, if that came within ``hours`` or before it.
+
+    Complaints without one appear once their hours are over, by the latest delivery of any post.
+    """
+    end = F.col("received_at") + F.make_dt_interval(hours=F.lit(hours))
+    complaints = posts.filter("complaint").select("status_id", "received_at", "user_id", end.alias("end"))
+    answers = posts.filter("answered_id IS NOT NULL").select(
+        F.col("answered_id").alias("status_id"), F.col("user_id").alias("by"), F.struct(F.col("received_at").alias("at"), F.col("status_id").alias("id")).alias("answer"))
+    first = complaints.join(answers, "status_id").filter("by != user_id AND answer.at <= end") \
+        .groupBy("status_id").agg(F.min("answer").alias("answer"))
+    now = posts.agg(F.max("last_received_at")).scalar()
+    return complaints.join(first, "status_id", "left").filter(F.col("answer").isNotNull() | (F.col("end") <= now)) \
+        .select("status_id", "received_at", F.col("answer.id").alias("answer_id"), F.col("answer.at").alias("answered_at"))

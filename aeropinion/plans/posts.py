@@ -19,6 +19,7 @@ from aeropinion.operators.deliveries import current_deliveries
 from aeropinion.operators.deliveries import dedupe_statuses as _dedupe_statuses
 from aeropinion.operators.lookups import clean_lexicon, load_stopwords
 from aeropinion.operators.sentiment import sentence_rows, with_sentiment
+from aeropinion.operators.spellings import missed_spellings
 from aeropinion.plans import sql as Q
 from aeropinion.sources.tables import read_table
 
@@ -46,6 +47,11 @@ def tag_brand_mentions(spark: SparkSession, root: str) -> DataFrame:
 TAG_BRAND_MENTIONS_SQL = "WITH " + Q.CURRENT + ",\n" + Q.TAGGED + "\nSELECT status_id, brand FROM tagged"
 
 
+def missed_brand_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of brand names that the watch list misses, with the posts each one loses."""
+    return missed_spellings(posts(spark, root, "text"), read_table(spark, root, "watch_terms"))
+
+
 def filter_language(spark: SparkSession, root: str, langs: tuple[str, ...] = ("en",)) -> DataFrame:
     return posts(spark, root, "lang", "text").filter(F.col("lang").isin(list(langs))) \
         .select("status_id", "text")

@@ -11,7 +11,7 @@ after a failure.  Without it a job starts a new run, which may add to the sink o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from aeropinion.operators.deliveries import first_deliveries
 from aeropinion.operators.guards import filter_computed
 from aeropinion.operators.lookups import lexicon_if_small, with_category
 from aeropinion.operators.sentiment import with_sentiment
+from aeropinion.operators.threads import first_answers
 from aeropinion.plans import sql as Q
 from aeropinion.plans.training import complaint_model_path
 from aeropinion.session import new_run_dir
@@ -99,7 +100,18 @@ def stream_running_counts(spark: SparkSession, root: str, source: DataFrame | No
     return _totals(spark, out, run or new_run_dir(spark, "running-counts"), ["brand", "sentiment"])
 
 
-def stream_group_messages(spark: SparkSession, root: str, source: DataFrame | None = None) -> DataFrame:
+def stream_group_messages(spark: SparkSession, root: str, source: DataFrame | None = None, delay: str | None = None,
+                          run: str | None = None) -> DataFrame:
+    """Per brand and hour, the cleaned texts of its English posts in time order.
+
+    With ``delay`` the job keeps only open hours: it gives out an hour once posts that much
+    later arrive, and drops posts that come after. ``run`` then goes on with the hours left open.
+    """
+    if delay:
+        run = run or new_run_dir(spark, "closed-hours")
+        hours = J.closed_hours(_statuses(spark, root, source), read_table(spark, root, "watch_terms"), delay)
+        _finish(J.run_available(hours, f"{run}/checkpoint", sink_path=f"{run}/out"))
+        return spark.read.schema(hours.schema).parquet(f"{run}/out")
     first = _first_seen(spark, _statuses(spark, root, source), ["created_at", "lang", "text"])
     return J.grouped_messages(first, read_table(spark, root, "watch_terms"))
 
@@ -266,6 +278,22 @@ def enrich_queue_to_topic(spark: SparkSession, root: str, topic: str | None = No
     return values.select("m.*").dropDuplicates(["topic", "partition", "offset"])
 
 
+def stream_complaint_answers(spark: SparkSession, root: str, hours: int = 24, source: DataFrame | None = None,
+                             run: str | None = None) -> DataFrame:
+    """Each complaint with its first answer within ``hours``, or without one if they are over.
+
+    What ``run`` has seen is kept, so complaints left open are settled when it goes on.
+    """
+    run = run or new_run_dir(spark, "complaint-answers")
+    watch_terms, lexicon = terms_if_small(read_table(spark, root, "watch_terms")), lexicon_if_small(read_table(spark, root, "lexicon"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_totals(J.conversation_posts(batch, watch_terms, lexicon), f"{run}/posts", batch_id, ["status_id"])
+
+    _finish(J.run_available(J.first_and_last_seen(_statuses(spark, root, source)), f"{run}/checkpoint", output_mode="update", for_each_batch=write))
+    return first_answers(read_totals(spark, f"{run}/posts", J.CONVERSATION_SCHEMA, ["status_id"]), hours)
+
+
 def stream_brand_counts_from_queue(spark: SparkSession, root: str, source: DataFrame | None = None, run: str | None = None) -> DataFrame:
     scored = J.scored_messages(_messages(spark, root, source), read_table(spark, root, "lexicon"))
     tagged = with_brands(filter_computed(scored, F.col("sentiment").isNotNull()),
@@ -293,6 +321,19 @@ def stream_to_sql_table(spark: SparkSession, root: str, url: str = sql_table.LOC
     return sql_table.read_table(spark, url, table)
 
 
+def _index_posts(spark: SparkSession, root: str, index: str, runs: list[tuple[DataFrame, str]]) -> None:
+    """Enrich and index one stream of posts after the other, each as a run of its own."""
+    model = PipelineModel.load(complaint_model_path(spark, root))
+    watch_terms, lexicon = terms_if_small(read_table(spark, root, "watch_terms")), lexicon_if_small(read_table(spark, root, "lexicon"))
+
+    for posts, run in runs:
+        def write(batch: DataFrame, batch_id: int, run: str = run) -> None:
+            changes = J.index_changes(batch, watch_terms, lexicon, model)
+            search_index.write_index(changes, index, "status_id", batch_id, version_col="received_at", run=run_name(run))
+
+        _finish(J.run_available(posts, f"{run}/checkpoint", for_each_batch=write))
+
+
 def enrich_stream_to_index(spark: SparkSession, root: str, index: str | None = None, source: DataFrame | None = None,
                            run: str | None = None) -> DataFrame:
     """Main job: stream posts, keep English brand posts, score, clean, classify and index them.
@@ -302,18 +343,42 @@ def enrich_stream_to_index(spark: SparkSession, root: str, index: str | None = N
     """
     run = run or new_run_dir(spark, "enrich-stream")
     index = index or f"{run}/index"
-    model = PipelineModel.load(complaint_model_path(spark, root))
-    watch_terms, lexicon = terms_if_small(read_table(spark, root, "watch_terms")), lexicon_if_small(read_table(spark, root, "lexicon"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changes = J.index_changes(batch, watch_terms, lexicon, model)
-        search_index.write_index(changes, index, "status_id", batch_id, version_col="received_at", run=run_name(run))
-
-    _finish(J.run_available(_statuses(spark, root, source), f"{run}/checkpoint", for_each_batch=write))
+    _index_posts(spark, root, index, [(_statuses(spark, root, source), run)])
     docs = search_index.read_index(spark, index, INDEX_SCHEMA, version_type="timestamp")
     return docs.select("status_id", "text", "sentiment", "prediction")
 
 
+def index_in_daily_runs(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
+    """The main job once per UTC day of arrival, all into one index, and what each run changed there.
+
+    The index and the progress of every run lie in the folder ``progress``. Passing it again resumes a
+    run that was stopped and adds the days that came since.
+    """
+    progress = progress or new_run_dir(spark, "daily-index")
+    arrived, day = F.unix_seconds("received_at"), 86400
+    days = read_table(spark, root, "statuses").select(F.floor(arrived / day).alias("day")).distinct().orderBy("day").collect()
+    within = lambda d: (F.col("received_at") >= F.timestamp_seconds(F.lit(d * day))) & (F.col("received_at") < F.timestamp_seconds(F.lit((d + 1) * day)))
+    _index_posts(spark, root, f"{progress}/index", [(_statuses(spark, root).filter(within(d)), f"{progress}/day-{d}") for (d,) in days])
+    return index_changes_by_day(search_index.read_versions(spark, f"{progress}/index"))
+
+
+def index_changes_by_day(versions: DataFrame) -> DataFrame:
+    """Documents added, replaced, removed and held per day of arrival, from all versions of an index's documents."""
+    at = F.col("_version").cast("timestamp")
+    state = F.struct(F.col("_source").isNotNull().alias("held"),
+                     F.coalesce(F.get_json_object("_source", "$.sentiment") == "NEGATIVE", F.lit(False)).alias("negative"))
+    last = versions.groupBy("_id", F.floor(F.unix_seconds(at) / 86400).cast("int").alias("day")).agg(F.max_by(state, at).alias("now"))
+    none = F.struct(F.lit(False).alias("held"), F.lit(False).alias("negative"))
+    moves = last.withColumn("old", F.coalesce(F.lag("now").over(Window.partitionBy("_id").orderBy("day")), none))
+    count = lambda column: F.count_if(F.col(f"now.{column}")) - F.count_if(F.col(f"old.{column}"))
+    by_day = moves.groupBy("day").agg(
+        F.count_if(F.expr("now.held AND NOT old.held")).alias("n_added"), F.count_if(F.expr("now.held AND old.held")).alias("n_replaced"),
+        F.count_if(F.expr("old.held AND NOT now.held")).alias("n_removed"), count("held").alias("docs"), count("negative").alias("negative"))
+    so_far = Window.orderBy("day")  # one row per day
+    return by_day.select(F.date_from_unix_date("day").alias("run_date"), "n_added", "n_replaced", "n_removed",
+                         F.sum("docs").over(so_far).alias("n_docs"), F.sum("negative").over(so_far).alias("n_negative"))
+
+
 INDEX_SCHEMA = T.StructType([T.StructField("status_id", T.LongType()), T.StructField("text", T.StringType()),
                              T.StructField("sentiment", T.StringType()), T.StructField("prediction", T.DoubleType())])
 
@@ -393,3 +458,33 @@ STREAM_WINDOWED_SENTIMENT_SQL = "WITH " + Q.SCORED_BRAND_POSTS + """
 SELECT s.brand, to_timestamp(floor(epoch(c.created_at) / 3600) * 3600) AS window_start, s.sentiment,
        count(*) AS n_posts
 FROM scored s JOIN cur c USING (status_id) WHERE s.sentiment IS NOT NULL GROUP BY 1, 2, 3"""
+
+INDEX_IN_DAILY_RUNS_SQL = """WITH days AS (
+  SELECT *, floor(epoch(received_at) / 86400)::INTEGER AS d FROM statuses
+  QUALIFY row_number() OVER (PARTITION BY status_id, d ORDER BY received_at DESC) = 1),
+""" + _DELIVERY_BRANDS.format(name="b", src="days") + """,
+wanted AS (SELECT * FROM b WHERE lang = 'en' AND text <> '' AND len(brands) > 0),
+src AS (SELECT status_id || ':' || d AS sid, """ + Q.STRIP.format(t="text") + """ AS txt FROM wanted),
+""" + Q.SENTIMENT + """,
+states AS (SELECT b.status_id, b.d, w.d IS NOT NULL AS held, coalesce(""" + Q.BUCKET.format(c="pc.cls") + """ = 'NEGATIVE', false) AS negative
+           FROM b LEFT JOIN wanted w USING (status_id, d) LEFT JOIN post_cls pc ON pc.sid = b.status_id || ':' || b.d),
+moves AS (SELECT *, lag(held, 1, false) OVER p AS was_held, lag(negative, 1, false) OVER p AS was_negative
+          FROM states WINDOW p AS (PARTITION BY status_id ORDER BY d)),
+changes AS (SELECT d, count(*) FILTER (held AND NOT was_held) AS n_added, count(*) FILTER (held AND was_held) AS n_replaced,
+                   count(*) FILTER (was_held AND NOT held) AS n_removed,
+                   count(*) FILTER (negative) - count(*) FILTER (was_negative) AS negative FROM moves GROUP BY d)
+SELECT DATE '1970-01-01' + d AS run_date, n_added, n_replaced, n_removed,
+       sum(n_added - n_removed) OVER (ORDER BY d)::BIGINT AS n_docs, sum(negative) OVER (ORDER BY d)::BIGINT AS n_negative
+FROM changes"""
+
+STREAM_COMPLAINT_ANSWERS_SQL = "WITH " + Q.FIRST + ",\n" + _DELIVERY_BRANDS.format(name="b", src="fst") + """,
+src AS (SELECT status_id AS sid, """ + Q.STRIP.format(t="text") + """ AS txt FROM b
+        WHERE lang = 'en' AND text <> '' AND retweet_of_status_id IS NULL AND len(brands) > 0),
+""" + Q.SENTIMENT + """,
+complaints AS (SELECT f.* FROM fst f JOIN post_cls pc ON pc.sid = f.status_id WHERE """ + Q.BUCKET.format(c="pc.cls") + """ = 'NEGATIVE'),
+answers AS (SELECT c.status_id, a.status_id AS answer_id, a.received_at AS answered_at
+            FROM complaints c JOIN fst a ON a.in_reply_to_status_id = c.status_id AND a.user_id <> c.user_id
+             AND a.received_at <= c.received_at + INTERVAL 24 HOUR
+            QUALIFY row_number() OVER (PARTITION BY c.status_id ORDER BY a.received_at, a.status_id) = 1)
+SELECT c.status_id, c.received_at, a.answer_id, a.answered_at FROM complaints c LEFT JOIN answers a USING (status_id)
+WHERE a.answer_id IS NOT NULL OR c.received_at + INTERVAL 24 HOUR <= (SELECT max(received_at) FROM statuses)"""

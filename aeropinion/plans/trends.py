@@ -10,6 +10,7 @@ from aeropinion.operators import topics as L
 from aeropinion.operators import trends
 from aeropinion.operators.brands import explode_brands
 from aeropinion.operators.guards import filter_computed
+from aeropinion.operators.influence import account_influence
 from aeropinion.operators.lookups import with_category
 from aeropinion.operators.reports import share_within
 from aeropinion.operators.threads import thread_totals
@@ -97,3 +98,8 @@ def topic_mix_by_brand(spark: SparkSession, root: str) -> DataFrame:
     terms = L.describe_topics(model, 10).groupBy("topic").agg(
         F.array_sort(F.collect_list(F.struct("rank", "term")))["term"].alias("terms"))
     return shares.join(terms, "topic").select("brand", "topic", "n_posts", "share", "terms")
+
+
+def influential_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """How far each account's voice carries through replies and reposts, so that staff know whom to answer first."""
+    return account_influence(posts(spark, root, "user_id", "in_reply_to_status_id", "retweet_of_status_id"))

@@ -57,10 +57,15 @@ DOC_SCHEMA = T.StructType([T.StructField("_id", T.StringType()), T.StructField("
                            T.StructField("_source", T.StringType())])
 
 
+def read_versions(spark: SparkSession, index: str) -> DataFrame:
+    """All versions of all documents, also of removed ones, which have no ``_source``."""
+    return read_batches(spark, index, DOC_SCHEMA, fmt="json")
+
+
 def read_index(spark: SparkSession, index: str, source_schema: T.StructType,
                version_type: str = "string") -> DataFrame:
     """Current documents: per id, the greatest version, then the latest batch."""
-    docs = read_batches(spark, index, DOC_SCHEMA, fmt="json")
+    docs = read_versions(spark, index)
     rank = F.struct(F.col("_version").cast(version_type).alias("v"), F.col("batch_id").alias("b"))
     latest = docs.groupBy("_id").agg(F.max_by(F.struct("_source"), rank)["_source"].alias("_source"))
     return latest.filter(F.col("_source").isNotNull()).select(F.from_json("_source", source_schema).alias("d")).select("d.*")

@@ -77,6 +77,28 @@ def seen_posts(stream: DataFrame) -> DataFrame:
     return first.select("status_id", "_first.lang", "_first.text", "first_seen", "last_seen")
 
 
+CONVERSATION_SCHEMA = "status_id long, received_at timestamp, last_received_at timestamp, user_id long, answered_id long, complaint boolean"
+
+
+def first_and_last_seen(stream: DataFrame) -> DataFrame:
+    """Each post as first delivered, and when it was last delivered (keyed state, update mode).
+
+    The state holds the text only of English posts that repost nothing.
+    """
+    text = F.when((F.col("lang") == "en") & F.col("retweet_of_status_id").isNull(), F.col("text"))
+    first = F.min_by(F.struct("received_at", "user_id", F.col("in_reply_to_status_id").alias("answered_id"), text.alias("text")), F.col("received_at"))
+    return stream.groupBy("status_id").agg(first.alias("_first"), F.max("received_at").alias("last_received_at")) \
+        .select("status_id", "_first.*", "last_received_at")
+
+
+def conversation_posts(batch: DataFrame, watch_terms: DataFrame | Terms, lexicon: DataFrame | InlineLexicon) -> DataFrame:
+    """Posts of a micro-batch without their texts: whom each answers, and whether it is a complaint about a brand."""
+    tagged = with_brands(batch, watch_terms)
+    about_brands = tagged.withColumn("text", F.when((F.size("brands") > 0) & (F.col("text") != ""), F.col("text")))
+    complaint = F.coalesce(F.col("sentiment") == "NEGATIVE", F.lit(False)).alias("complaint")
+    return with_sentiment(about_brands, lexicon).select("status_id", "received_at", "last_received_at", "user_id", "answered_id", complaint)
+
+
 def scored_messages(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Decodable queue messages with text (one repost prefix removed) and sentiment."""
     rows = decode_messages(stream).rows.select("topic", "partition", "offset", "ts", "text")
@@ -131,6 +153,16 @@ def grouped_messages(first: DataFrame, watch_terms: DataFrame) -> DataFrame:
     return groups.select("brand", "hour", F.col("m.text").alias("messages"), F.size("m").cast("int").alias("n"))
 
 
+def closed_hours(stream: DataFrame, watch_terms: DataFrame, delay: str) -> DataFrame:
+    """``grouped_messages`` on a stream: an hour is given out, and leaves the state, once the watermark passes it."""
+    posts = stream.withWatermark("created_at", delay).dropDuplicatesWithinWatermark(["status_id"])
+    rows = brand_posts(english(posts, nonempty=False), watch_terms).select(
+        F.explode_outer("brands").alias("brand"), "created_at", "status_id", T.strip_repost_prefix("text").alias("text"))
+    groups = rows.groupBy("brand", F.window("created_at", "1 hour").alias("w")) \
+        .agg(F.collect_list(F.struct("created_at", "status_id", "text")).alias("m"))
+    return groups.select("brand", F.col("w.start").alias("hour"), F.array_sort("m")["text"].alias("messages"), F.size("m").alias("n"))
+
+
 def late_deliveries(stream: DataFrame, max_delay_s: int = 7200) -> DataFrame:
     lateness = F.unix_micros("received_at") - F.unix_micros("created_at")
     return stream.withColumn("_late", lateness > F.lit(max_delay_s * 1_000_000))

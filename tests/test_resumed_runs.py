@@ -13,6 +13,7 @@ from aeropinion.plans.training import enrich_posts_batch
 from aeropinion.sources import batch_files, sql_table
 from aeropinion.sources.tables import read_table
 from aeropinion.streaming import jobs
+from tests.oracle import assert_same, duck
 
 
 def folder() -> str:
@@ -90,12 +91,13 @@ def growing(spark, halves, table):
     return lambda: spark.readStream.schema(schema).parquet(place), lambda: parts[1].coalesce(1).write.mode("append").parquet(place)
 
 
-@pytest.mark.parametrize("job", ["stream_running_counts", "publish_matching_posts", "enrich_stream_to_index", "stream_filtered_posts"])
+@pytest.mark.parametrize("job", ["stream_running_counts", "publish_matching_posts", "enrich_stream_to_index", "stream_filtered_posts",
+                                 "stream_complaint_answers"])
 def test_stopped_run_goes_on(spark, sf0001, halves, job):
     run, (source, grow) = folder(), growing(spark, halves, "statuses")
     call = getattr(streams, job)
     first = call(spark, sf0001, source=source(), run=run).count()
-    assert call(spark, sf0001, source=source(), run=run).count() == first
+    assert first and call(spark, sf0001, source=source(), run=run).count() == first
     grow()
     assert rows(call(spark, sf0001, source=source(), run=run)) == rows(call(spark, sf0001))
 
@@ -155,3 +157,43 @@ def test_stream_with_many_watch_terms(spark, sf0001, halves):
         table.write.parquet(f"{root}/{name}.parquet")
     assert rows(streams.stream_filtered_posts(spark, root)) == small
     assert streams.publish_matching_posts(spark, root).count() == streams.publish_matching_posts(spark, sf0001).count()
+
+
+def test_daily_runs(spark, sf0001, monkeypatch):
+    """The third run fails after its documents are written; calling the job again goes on there."""
+    progress, write, left = folder(), streams.search_index.write_index, [1, 1, 1]
+
+    def fail(*args, **kwargs):
+        write(*args, **kwargs)
+        left.pop()
+        if not left:
+            raise ConnectionError
+
+    monkeypatch.setattr(streams.search_index, "write_index", fail)
+    with pytest.raises(Exception):
+        streams.index_in_daily_runs(spark, sf0001, progress)
+    monkeypatch.undo()
+    got = streams.index_in_daily_runs(spark, sf0001, progress)
+    assert_same(got, duck(sf0001), streams.INDEX_IN_DAILY_RUNS_SQL)
+    assert got.orderBy("run_date").collect()[-1].n_docs == enrich_posts_batch(spark, sf0001).count()
+
+
+def test_closed_hours_leave_the_state(spark, sf0001):
+    """A post of a later year, made up for the test, closes all hours."""
+    place, run = folder(), folder()
+    table = read_table(spark, sf0001, "statuses")
+    table.coalesce(1).write.parquet(place)
+    source = lambda: spark.readStream.schema(table.schema).parquet(place)
+    groups = lambda: streams.stream_group_messages(spark, sf0001, source(), delay="40 days", run=run)
+    assert groups().count() == 0
+    table.limit(1).withColumns({"status_id": F.lit(1), "created_at": F.col("created_at") + F.expr("INTERVAL 1 YEAR")}) \
+        .write.mode("append").parquet(place)
+    assert rows(groups()) == rows(streams.stream_group_messages(spark, sf0001))
+    meta = spark.read.format("state-metadata").load(f"{run}/checkpoint").collect()
+    hours = next(r.operatorId for r in meta if r.operatorName == "stateStoreSave")
+    assert spark.read.format("statestore").option("operatorId", hours).load(f"{run}/checkpoint").count() <= 1
+
+
+def test_complaint_answers(spark, sf001, odd_dir):
+    for root in (sf001, odd_dir):
+        assert_same(streams.stream_complaint_answers(spark, root), duck(root), streams.STREAM_COMPLAINT_ANSWERS_SQL)
