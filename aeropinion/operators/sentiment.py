@@ -26,8 +26,11 @@ def with_sentiment(df: DataFrame, lexicon: DataFrame | S.InlineLexicon, text_col
     """Add the post class (0..4) and sentiment of ``text_col``.
 
     With ``strip_prefix`` the text is scored after removing one leading
-    repost marker.  Null text or text with no sentence gives nulls.
+    repost marker.  Null text or text with no sentence gives nulls.  A large
+    lexicon is looked up by ``id_cols``, where rows of equal ids must have equal
+    texts; a streaming DataFrame needs a small one, its micro-batches don't.
     """
+    inline = True if df.isStreaming else inline
     scored_text = strip_repost_prefix(text_col) if strip_prefix else F.col(text_col)
     if inline is not False:
         try:
@@ -59,7 +62,7 @@ def _scores_by_join(rows: DataFrame, lexicon: DataFrame, id_cols: list[str]) ->
 
 
 def _with_sentiment_by_join(df, lexicon, scored_text, id_cols, class_col, sentiment_col):
-    best = df.select(*id_cols, S.longest_sentence(scored_text).alias("_sentence"))
+    best = df.select(*id_cols, S.longest_sentence(scored_text).alias("_sentence")).dropDuplicates(id_cols)
     sums = _scores_by_join(best.select(*id_cols, letter_words("_sentence").alias("_words")), lexicon, id_cols)
     classes = (best.join(sums, id_cols, "left")
                .select(*id_cols, F.when(F.col("_sentence").isNotNull(),

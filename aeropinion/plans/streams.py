@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 
 from aeropinion import schemas
 from aeropinion.operators import classifier as C
-from aeropinion.operators.brands import terms_if_small, with_brands
+from aeropinion.operators.brands import terms_if_small
 from aeropinion.operators.deliveries import first_deliveries
-from aeropinion.operators.guards import filter_computed
 from aeropinion.operators.lookups import lexicon_if_small, with_category
 from aeropinion.operators.sentiment import with_sentiment
 from aeropinion.operators.threads import first_answers
@@ -27,7 +26,7 @@ from aeropinion.plans import sql as Q
 from aeropinion.plans.training import complaint_model_path
 from aeropinion.session import new_run_dir
 from aeropinion.sources import search_index, sql_table
-from aeropinion.sources.batch_files import latest_per_key, read_batches, read_totals, run_name, write_batch_once, write_totals
+from aeropinion.sources.batch_files import latest_per_key, read_batches, read_totals, run_name, sum_per_key, write_batch_once, write_totals
 from aeropinion.sources.queue import decode_messages, read_messages, write_messages
 from aeropinion.sources.tables import read_table
 from aeropinion.sources.training_lines import LABEL_CODES
@@ -59,6 +58,8 @@ def _messages(spark: SparkSession, root: str, source: DataFrame | None = None, m
     return read_table_stream(spark, root, "queue_messages", max_files) if source is None else source
 
 
+BRAND_SENTIMENT = {"brand": "string", "sentiment": "string"}
+
 FILTERED_SCHEMA = T.StructType([*[schemas.STATUSES[c] for c in ("status_id", "received_at", "created_at", "user_id", "lang", "text")],
                                 T.StructField("brands", T.ArrayType(T.StringType()))])
 
@@ -86,18 +87,29 @@ def _first_seen(spark: SparkSession, stream: DataFrame, columns: list[str]) -> D
     return latest_per_key(read_batches(spark, f"{run}/first", first.schema), ["status_id"])
 
 
-def _totals(spark: SparkSession, out: DataFrame, run: str, keys: list[str]) -> DataFrame:
-    """Run an update-mode aggregation to the end of what is there; its totals, also of earlier runs in the same folder."""
-    _finish(J.run_available(out, f"{run}/checkpoint", output_mode="update",
-                            for_each_batch=lambda df, batch_id: write_totals(df, f"{run}/totals", batch_id, keys)))
-    return read_totals(spark, f"{run}/totals", out.schema, keys)
+def _add_up(spark: SparkSession, stream: DataFrame, count, run: str, keys: dict[str, str], out: str) -> DataFrame:
+    """Count every micro-batch once with ``count`` and add the counts to the totals, also those of earlier runs in the same folder.
+
+    Micro-batches can join lookup tables of any size, and the totals outlast a change of these.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_totals(count(batch), f"{run}/counts", batch_id, list(keys), combine=sum_per_key)
+
+    _finish(J.run_available(stream, f"{run}/checkpoint", for_each_batch=write))
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**keys, out: "long"}.items())
+    return read_totals(spark, f"{run}/counts", schema, list(keys), sum_per_key)
 
 
 def stream_running_counts(spark: SparkSession, root: str, source: DataFrame | None = None, run: str | None = None) -> DataFrame:
     """Running number of English brand posts per brand and sentiment, over all that ``run`` has seen."""
-    out = J.running_counts(_statuses(spark, root, source), read_table(spark, root, "watch_terms"),
-                           read_table(spark, root, "lexicon"))
-    return _totals(spark, out, run or new_run_dir(spark, "running-counts"), ["brand", "sentiment"])
+    watch_terms, lexicon = terms_if_small(read_table(spark, root, "watch_terms")), lexicon_if_small(read_table(spark, root, "lexicon"))
+    delivery = ("status_id", "received_at")
+
+    def count(batch: DataFrame) -> DataFrame:
+        tagged = J.brand_posts(J.english(batch).select(*delivery, "text"), watch_terms, delivery)
+        return J.count_sentiments(with_sentiment(tagged, lexicon, id_cols=delivery), "n_rows")
+
+    return _add_up(spark, _statuses(spark, root, source), count, run or new_run_dir(spark, "running-counts"), BRAND_SENTIMENT, "n_rows")
 
 
 def stream_group_messages(spark: SparkSession, root: str, source: DataFrame | None = None, delay: str | None = None,
@@ -137,9 +149,15 @@ def open_windows(spark: SparkSession, checkpoint: str, columns: list[str]) -> Da
     return flat.select(*picked)
 
 
-def _windowed(spark: SparkSession, out: DataFrame, purpose: str, columns: list[str]) -> DataFrame:
-    """Run a windowed append-mode stream to the end: emitted windows plus those still open."""
-    run = new_run_dir(spark, purpose)
+def _windowed(spark: SparkSession, posts: DataFrame, count, purpose: str, keys: dict[str, str], lookups: list) -> DataFrame:
+    """Count a stream of posts by hour to the end: hours given out plus those still open.
+
+    ``count`` uses the ``lookups``. If one is too large to inline, the counts of micro-batches are added up.
+    """
+    run, columns = new_run_dir(spark, purpose), [*keys, "n_posts"]
+    if any(isinstance(lookup, DataFrame) for lookup in lookups):
+        return _add_up(spark, posts, count, run, keys, "n_posts")
+    out = count(posts)
     _finish(J.run_available(out, f"{run}/checkpoint", sink_path=f"{run}/out"))
     final = spark.read.schema(out.schema).parquet(f"{run}/out")
     still_open = open_windows(spark, f"{run}/checkpoint", columns)
@@ -148,14 +166,17 @@ def _windowed(spark: SparkSession, out: DataFrame, purpose: str, columns: list[s
 
 
 def stream_windowed_sentiment(spark: SparkSession, root: str, delay: str = "2 hours", source: DataFrame | None = None) -> DataFrame:
-    out = J.windowed_sentiment(_statuses(spark, root, source), read_table(spark, root, "watch_terms"),
-                               read_table(spark, root, "lexicon"), delay)
-    return _windowed(spark, out, "windowed-sentiment", ["brand", "window_start", "sentiment", "n_posts"])
+    """English brand posts per brand, hour and sentiment; an hour is final once posts created ``delay`` later arrive."""
+    lookups = [terms_if_small(read_table(spark, root, "watch_terms")), lexicon_if_small(read_table(spark, root, "lexicon"))]
+    return _windowed(spark, J.timely_posts(_statuses(spark, root, source), delay), lambda posts: J.windowed_sentiment(posts, *lookups),
+                     "windowed-sentiment", {"brand": "string", "window_start": "timestamp", "sentiment": "string"}, lookups)
 
 
 def stream_hourly_brand_volume(spark: SparkSession, root: str, delay: str = "24 hours", source: DataFrame | None = None) -> DataFrame:
-    out = J.hourly_brand_volume(_statuses(spark, root, source), read_table(spark, root, "watch_terms"), delay)
-    return _windowed(spark, out, "hourly-volume", ["brand", "window_start", "n_posts"])
+    """Posts per brand and hour; an hour is final once posts created ``delay`` later arrive."""
+    lookups = [terms_if_small(read_table(spark, root, "watch_terms"))]
+    return _windowed(spark, J.timely_posts(_statuses(spark, root, source), delay), lambda posts: J.hourly_brand_volume(posts, *lookups),
+                     "hourly-volume", {"brand": "string", "window_start": "timestamp"}, lookups)
 
 
 LATE_SCHEMA = T.StructType([T.StructField("status_id", T.LongType()),
@@ -295,12 +316,14 @@ def stream_complaint_answers(spark: SparkSession, root: str, hours: int = 24, so
 
 
 def stream_brand_counts_from_queue(spark: SparkSession, root: str, source: DataFrame | None = None, run: str | None = None) -> DataFrame:
-    scored = J.scored_messages(_messages(spark, root, source), read_table(spark, root, "lexicon"))
-    tagged = with_brands(filter_computed(scored, F.col("sentiment").isNotNull()),
-                         read_table(spark, root, "watch_terms"), inline=True)
-    counts = tagged.select(F.explode_outer("brands").alias("brand"), "sentiment") \
-        .filter(F.col("brand").isNotNull()).groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_messages"))
-    return _totals(spark, counts, run or new_run_dir(spark, "queue-brand-counts"), ["brand", "sentiment"])
+    """Running number of queue messages per brand and sentiment, over all that ``run`` has seen."""
+    watch_terms, lexicon = terms_if_small(read_table(spark, root, "watch_terms")), lexicon_if_small(read_table(spark, root, "lexicon"))
+
+    def count(batch: DataFrame) -> DataFrame:
+        scored, _ = score_message_batch(batch, lexicon)
+        return J.count_sentiments(J.brand_posts(scored, watch_terms, ("topic", "partition", "offset")), "n_messages")
+
+    return _add_up(spark, _messages(spark, root, source), count, run or new_run_dir(spark, "queue-brand-counts"), BRAND_SENTIMENT, "n_messages")
 
 
 def stream_to_sql_table(spark: SparkSession, root: str, url: str = sql_table.LOCAL_URL, table: str | None = None,

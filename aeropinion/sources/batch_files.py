@@ -74,18 +74,27 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
-def write_totals(df: DataFrame, base: str, batch_id: int, keys: list[str], snapshot_every: int = 100) -> None:
-    """Keep the new totals of a micro-batch; every so often also a snapshot of all totals, so that readers skip what came before."""
+def sum_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of each key the sums over all batches."""
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def write_totals(df: DataFrame, base: str, batch_id: int, keys: list[str], snapshot_every: int = 100, combine=latest_per_key) -> None:
+    """Keep what a micro-batch changes in the totals; every so often also a snapshot of all totals, so that readers skip what came before.
+
+    The rows are new totals, or with ``combine=sum_per_key`` amounts to add to the old ones.
+    """
     write_batch_once(df, f"{base}/changes", batch_id)
     if batch_id % snapshot_every == snapshot_every - 1:
-        write_batch_once(read_totals(df.sparkSession, base, df.schema, keys), f"{base}/snapshots", batch_id)
+        write_batch_once(read_totals(df.sparkSession, base, df.schema, keys, combine), f"{base}/snapshots", batch_id)
 
 
-def read_totals(spark: SparkSession, base: str, schema, keys: list[str]) -> DataFrame:
+def read_totals(spark: SparkSession, base: str, schema, keys: list[str], combine=latest_per_key) -> DataFrame:
     """The current totals: the last snapshot and the changes since."""
     snapshots = sorted(committed_attempts(spark, f"{base}/snapshots").values(), key=batch_id_of)
     last = batch_id_of(snapshots[-1]) if snapshots else -1
     rows = read_batches(spark, f"{base}/changes", schema, after=last)
     if snapshots:
         rows = rows.unionByName(spark.read.schema(schema).parquet(snapshots[-1]).withColumn("batch_id", F.lit(last).cast("long")))
-    return latest_per_key(rows, keys)
+    return combine(rows, keys)

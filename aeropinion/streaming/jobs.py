@@ -2,9 +2,8 @@
 
 Scoring, brand tagging and text cleaning are projections (no shuffle), so
 they run unchanged on micro-batches.  Stateful steps use Spark's state
-store: ``dropDuplicates`` for once-per-post semantics, watermarked windowed
-aggregations for event-time counts, and update-mode aggregations for
-running totals.  On a large cluster set
+store: ``dropDuplicates`` for once-per-post semantics and watermarked windowed
+aggregations for event-time counts.  On a large cluster set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
 state lives off-heap.
 """
@@ -25,7 +24,6 @@ from aeropinion.operators.brands import Terms, naming_a_brand, with_brands
 from aeropinion.operators.deliveries import current_deliveries
 from aeropinion.operators.guards import filter_computed
 from aeropinion.operators.sentiment import with_sentiment
-from aeropinion.sources.queue import decode_messages
 from aeropinion.sources.search_index import DELETED
 from aeropinion.sources.training_lines import LABEL_CODES
 
@@ -99,26 +97,19 @@ def conversation_posts(batch: DataFrame, watch_terms: DataFrame | Terms, lexicon
     return with_sentiment(about_brands, lexicon).select("status_id", "received_at", "last_received_at", "user_id", "answered_id", complaint)
 
 
-def scored_messages(stream: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Decodable queue messages with text (one repost prefix removed) and sentiment."""
-    rows = decode_messages(stream).rows.select("topic", "partition", "offset", "ts", "text")
-    stripped = rows.withColumn("text", T.strip_repost_prefix("text"))
-    scored = with_sentiment(stripped, lexicon, strip_prefix=False, id_cols=("topic", "partition", "offset"),
-                            inline=True)
-    return scored.select("topic", "partition", "offset", "text", "sentiment")
-
-
 def hour_start(ts) -> F.Column:
     """Start of the UTC hour of a timestamp."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
-def windowed_sentiment(stream: DataFrame, watch_terms: DataFrame, lexicon: DataFrame,
-                       delay: str = "2 hours") -> DataFrame:
-    """Hourly posts per brand and sentiment, finalised once the watermark passes the hour."""
-    posts = (stream.withWatermark("created_at", delay)
-             .dropDuplicatesWithinWatermark(["status_id"]))
-    scored = with_sentiment(brand_posts(english(posts), watch_terms), lexicon, inline=True)
+def timely_posts(stream: DataFrame, delay: str) -> DataFrame:
+    """Each post once, unless its hour is over: posts created ``delay`` before the newest one are dropped."""
+    return stream.withWatermark("created_at", delay).dropDuplicatesWithinWatermark(["status_id"])
+
+
+def windowed_sentiment(posts: DataFrame, watch_terms: DataFrame | Terms, lexicon: DataFrame | InlineLexicon) -> DataFrame:
+    """Hourly posts per brand and sentiment; on a stream an hour is given out once the watermark passes it."""
+    scored = with_sentiment(brand_posts(english(posts), watch_terms), lexicon)
     rows = filter_computed(scored, F.col("sentiment").isNotNull()).select(
         F.explode_outer("brands").alias("brand"), "sentiment", "created_at")
     counts = rows.groupBy("brand", F.window("created_at", "1 hour").alias("w"), "sentiment") \
@@ -126,21 +117,18 @@ def windowed_sentiment(stream: DataFrame, watch_terms: DataFrame, lexicon: DataF
     return counts.select("brand", F.col("w.start").alias("window_start"), "sentiment", "n_posts")
 
 
-def hourly_brand_volume(stream: DataFrame, watch_terms: DataFrame, delay: str = "24 hours") -> DataFrame:
-    posts = (stream.withWatermark("created_at", delay)
-             .dropDuplicatesWithinWatermark(["status_id"]))
+def hourly_brand_volume(posts: DataFrame, watch_terms: DataFrame | Terms) -> DataFrame:
+    """Hourly posts per brand in any language; on a stream as in ``windowed_sentiment``."""
     rows = brand_posts(posts, watch_terms).select(F.explode_outer("brands").alias("brand"), "created_at")
     counts = rows.groupBy("brand", F.window("created_at", "1 hour").alias("w")) \
         .agg(F.count(F.lit(1)).alias("n_posts"))
     return counts.select("brand", F.col("w.start").alias("window_start"), "n_posts")
 
 
-def running_counts(stream: DataFrame, watch_terms: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Running rows per brand and sentiment; every delivery counts (update mode)."""
-    scored = with_sentiment(brand_posts(english(stream), watch_terms), lexicon, inline=True)
-    rows = filter_computed(scored, F.col("sentiment").isNotNull()).select(
-        F.explode_outer("brands").alias("brand"), "sentiment")
-    return rows.groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias("n_rows"))
+def count_sentiments(tagged: DataFrame, out: str) -> DataFrame:
+    """Rows per brand and sentiment, of those that have both; repeated rows count again."""
+    rows = filter_computed(tagged, F.col("sentiment").isNotNull()).select(F.explode_outer("brands").alias("brand"), "sentiment")
+    return rows.groupBy("brand", "sentiment").agg(F.count(F.lit(1)).alias(out))
 
 
 def grouped_messages(first: DataFrame, watch_terms: DataFrame) -> DataFrame:
@@ -155,8 +143,7 @@ def grouped_messages(first: DataFrame, watch_terms: DataFrame) -> DataFrame:
 
 def closed_hours(stream: DataFrame, watch_terms: DataFrame, delay: str) -> DataFrame:
     """``grouped_messages`` on a stream: an hour is given out, and leaves the state, once the watermark passes it."""
-    posts = stream.withWatermark("created_at", delay).dropDuplicatesWithinWatermark(["status_id"])
-    rows = brand_posts(english(posts, nonempty=False), watch_terms).select(
+    rows = brand_posts(english(timely_posts(stream, delay), nonempty=False), watch_terms).select(
         F.explode_outer("brands").alias("brand"), "created_at", "status_id", T.strip_repost_prefix("text").alias("text"))
     groups = rows.groupBy("brand", F.window("created_at", "1 hour").alias("w")) \
         .agg(F.collect_list(F.struct("created_at", "status_id", "text")).alias("m"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from aeropinion.operators.brands import with_brands
 from aeropinion.plans import connectors, posts, streams
 from aeropinion.plans.training import enrich_posts_batch
-from aeropinion.sources import batch_files, sql_table
+from aeropinion.sources import batch_files, keyed_table, sql_table
 from aeropinion.sources.tables import read_table
 from aeropinion.streaming import jobs
 from tests.oracle import assert_same, duck
@@ -127,6 +128,33 @@ def test_totals_need_only_the_last_snapshot(spark):
     assert len(batch_files.read_batches(spark, f"{base}/changes", "k int, n int", after=5).collect()) == 1
 
 
+def test_sums_need_only_the_last_snapshot(spark):
+    base = folder()
+    for i in (0, 1, 2, 2, 3, 4):  # the third batch is replayed
+        batch_files.write_totals(spark.createDataFrame([(i % 2, 10 ** i)], "k int, n long"), base, i, ["k"], 3, batch_files.sum_per_key)
+    assert rows(batch_files.read_totals(spark, base, "k int, n long", ["k"], batch_files.sum_per_key)) == [(0, 10101), (1, 1010)]
+
+
+def test_merges_write_only_new_rows(spark):
+    table, schema = folder(), "id long, at int, text string"
+    merge = lambda made: keyed_table.merge(spark.createDataFrame(made, schema), table, "id", "at", full_every=3)
+    current = lambda: rows(keyed_table.read_current(spark, table, "id", "at"))
+    with pytest.raises(FileNotFoundError):
+        merge([(1, 1, "a")])
+    keyed_table.create(spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 5, None)], schema), table, "id", "at")
+    assert current() == [(1, 2, "b"), (2, 5, None)]
+    for _ in range(2):
+        merge([(1, 1, "old"), (2, 6, "c"), (3, 1, "d")])
+    assert current() == [(1, 2, "b"), (2, 6, "c"), (3, 1, "d")]
+    assert spark.read.parquet(f"{table}/change=1").count() == 3
+    assert keyed_table.versions(spark, table) == [(0, "full"), (1, "change"), (2, "change")]
+    os.makedirs(f"{table}/change=3")  # what a merge that failed leaves
+    merge([])
+    assert keyed_table.versions(spark, table) == [(4, "full")]
+    merge([(3, 2, None)])
+    assert current() == [(1, 2, "b"), (2, 6, "c"), (3, 2, None)]
+
+
 def test_second_load_adds_documents(spark, sf0001):
     rated = read_table(spark, sf0001, "rated_posts")
     old, new = folder(), folder()
@@ -159,6 +187,22 @@ def test_stream_with_many_watch_terms(spark, sf0001, halves):
     assert streams.publish_matching_posts(spark, root).count() == streams.publish_matching_posts(spark, sf0001).count()
 
 
+@pytest.mark.parametrize("job", ["stream_running_counts", "stream_windowed_sentiment", "stream_hourly_brand_volume",
+                                 "stream_brand_counts_from_queue"])
+def test_counting_streams_with_large_lookups(spark, odd_dir, job):
+    """Terms made up for the test, besides the real ones, make the watch list and the lexicon too large to inline."""
+    root = folder()
+    made = {"watch_terms": spark.range(1500).selectExpr("concat('air made', id) AS term", "'made up' AS brand"),
+            "lexicon": spark.range(2500).selectExpr("concat('madeupword', id) AS term", "1 AS weight", "'opinion' AS kind")}
+    for name in ("watch_terms", "lexicon", "statuses", "queue_messages"):
+        table = read_table(spark, odd_dir, name)
+        if name in made:
+            table = table.unionByName(made[name].select(*[F.col(f.name).cast(f.dataType) for f in table.schema]))
+        table.write.parquet(f"{root}/{name}.parquet")
+    got = rows(getattr(streams, job)(spark, root))
+    assert got and got == rows(getattr(streams, job)(spark, odd_dir))
+
+
 def test_daily_runs(spark, sf0001, monkeypatch):
     """The third run fails after its documents are written; calling the job again goes on there."""
     progress, write, left = folder(), streams.search_index.write_index, [1, 1, 1]
