@@ -8,6 +8,7 @@ holds, as any word that contains a key or is one edit away from it does.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from aeropinion.operators.brands import with_brands
+from aeropinion.operators.lookups import MAX_INLINE_WATCH_TERMS
+from aeropinion.session import shared_dir
+from aeropinion.sources.tables import LookupTooLarge, collect_bounded
 
 MIN_KEY_LENGTH = 6
 
@@ -56,23 +60,38 @@ def similar_words(words: DataFrame, keys: DataFrame) -> DataFrame:
     return possible.filter(near).select("form", "brand").distinct()
 
 
+def possible_forms(keys: DataFrame) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
+    """Cheap tests that a word may be like a key, and that two joined words are one; keys too many to inline let all pass."""
+    try:
+        known = sorted({r.key for r in collect_bounded(keys, MAX_INLINE_WATCH_TERMS, "brand keys")})
+    except LookupTooLarge:
+        return lambda word: F.lit(True), lambda joined: F.lit(True)
+    if not known:
+        return lambda word: F.lit(False), lambda joined: F.lit(False)
+    ends = "|".join(sorted({end for key in known for end in (key[:3], key[-3:])}))
+    return lambda word: (F.length(word) >= MIN_KEY_LENGTH - 1) & word.rlike(ends), lambda joined: joined.isin(known)
+
+
 def missed_spellings(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """Per brand and spelling, the posts that hold it but are not tagged with the brand.
 
     ``posts`` has one row per post with ``status_id`` and ``text``. A spelling is a word
     like one of the brand's keys, or two neighbouring words that make up a key.
+    Posts are read once, and only words that may be such a spelling leave them.
     """
+    shared_dir(posts.sparkSession)
     keys = brand_keys(watch_terms)
+    like_a_key, makes_a_key = possible_forms(keys)
     texts = with_brands(posts, watch_terms).select("brands", folded("text").alias("text"))
     words = texts.select("brands", folded_words("text").alias("words"))
-    single = F.transform("words", lambda w: F.struct(w.alias("form"), w.alias("spelling"), F.lit(False).alias("pair")))
+    single = F.transform(F.filter("words", like_a_key), lambda w: F.struct(w.alias("form"), w.alias("spelling"), F.lit(False).alias("pair")))
     following = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
     double = F.filter(F.zip_with("words", following, lambda a, b: F.struct(
         F.concat(a, b).alias("form"), F.concat(a, F.lit(" "), b).alias("spelling"), F.lit(True).alias("pair"))),
-        lambda p: p["form"].isNotNull())
+        lambda p: p["form"].isNotNull() & makes_a_key(p["form"]))
     found = words.select("brands", F.explode(F.array_distinct(F.concat(single, double))).alias("w")).select("brands", "w.*")
-    seen = words.select(F.explode(F.array_distinct("words")).alias("form")).distinct()
-    known = similar_words(seen, keys).withColumn("pair", F.lit(False)) \
+    counts = found.groupBy("brands", "form", "spelling", "pair").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    known = similar_words(counts.filter("NOT pair").select("form").distinct(), keys).withColumn("pair", F.lit(False)) \
         .union(keys.select(F.col("key").alias("form"), "brand", F.lit(True)))
-    return found.join(known, ["form", "pair"]).filter(~F.array_contains("brands", F.col("brand"))) \
-        .groupBy("brand", "spelling").agg(F.count(F.lit(1)).alias("n_posts"))
+    return counts.join(known, ["form", "pair"]).filter(~F.array_contains("brands", F.col("brand"))) \
+        .groupBy("brand", "spelling").agg(F.sum("n").alias("n_posts"))

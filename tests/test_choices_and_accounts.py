@@ -133,3 +133,8 @@ def test_topic_model_choice(spark, sf001):
     assert len(best) == 1 and best[0].loss == min(r.loss for r in rows) < math.log(len(vocabulary))
     saved = PipelineModel.load(path)
     assert saved.stages[-1].getK() == best[0].n_topics and set(saved.stages[2].vocabulary) == vocabulary
+
+
+def test_spellings_read_posts_once(spark, sf0001):
+    plan = posts.missed_brand_spellings(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [status_id") <= 1
