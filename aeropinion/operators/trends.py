@@ -44,14 +44,18 @@ def negative_surges(scored: DataFrame, min_posts: int = 10, factor: float = 3) -
                          (F.col("_before") / 24).alias("usual"))
 
 
-def most_reposted(scored: DataFrame, reposts: DataFrame, n: int = 10) -> DataFrame:
-    """Each brand's ``n`` negative posts with the most reposts, reposts of reposts included.
+def repost_counts(reposts: DataFrame) -> DataFrame:
+    """``status_id, n_reposts`` of the posts with any repost, reposts of reposts included.
 
     ``reposts`` has status_id and retweet_of_status_id of all posts.
     """
     links = reposts.filter(F.col("retweet_of_status_id").isNotNull()).select(
         F.col("status_id").alias("node"), F.col("retweet_of_status_id").alias("up"))
-    spread = thread_totals(links).filter("size > 0").select(F.col("node").alias("status_id"), F.col("size").alias("n_reposts"))
+    return thread_totals(links).filter("size > 0").select(F.col("node").alias("status_id"), F.col("size").alias("n_reposts"))
+
+
+def most_reposted(scored: DataFrame, spread: DataFrame, n: int = 10) -> DataFrame:
+    """Each brand's ``n`` negative posts with the most reposts, as counted by ``spread``."""
     complaints = filter_computed(scored, (F.col("sentiment") == NEGATIVE) & F.col("retweet_of_status_id").isNull())
     rows = complaints.select("status_id", "brands", "text").join(spread, "status_id") \
         .select(F.explode("brands").alias("brand"), "status_id", "n_reposts", "text")

@@ -15,7 +15,7 @@ from aeropinion.operators.lookups import with_category
 from aeropinion.operators.reports import share_within
 from aeropinion.operators.threads import thread_totals
 from aeropinion.plans import sql as Q
-from aeropinion.plans.posts import english_brand_posts, posts, tagged_posts
+from aeropinion.plans.posts import english_brand_posts, posts, scored_brand_posts, tagged_posts
 from aeropinion.plans.topics import load_topic_model
 from aeropinion.plans.training import enriched_posts
 from aeropinion.sources.tables import read_table
@@ -49,9 +49,15 @@ WHERE h >= first_h + 24 AND n >= 10 AND n * 24 >= 3 * before"""
 
 
 def most_reposted_complaints(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Each brand's negative posts that spread furthest by reposts."""
-    return trends.most_reposted(english_brand_posts(spark, root, "retweet_of_status_id"),
-                                posts(spark, root, "retweet_of_status_id"), n)
+    """Each brand's negative posts that spread furthest by reposts.
+
+    Only posts that start a spread can be among them, so no other text is moved or scored.
+    """
+    links = posts(spark, root, "retweet_of_status_id")
+    spread = trends.repost_counts(links)
+    starts = spread.join(links.filter(F.col("retweet_of_status_id").isNull()), "status_id", "left_semi").checkpoint()
+    deliveries = read_table(spark, root, "statuses").join(starts, "status_id", "left_semi")
+    return trends.most_reposted(scored_brand_posts(spark, root, deliveries, "retweet_of_status_id"), starts, n)
 
 
 MOST_REPOSTED_COMPLAINTS_SQL = "WITH RECURSIVE " + Q.SCORED_BRAND_POSTS + """,

@@ -117,3 +117,8 @@ def test_live_topic_options(monkeypatch):
     monkeypatch.setattr(queue, "to_messages", lambda df: type("Messages", (), {"write": Writer()}))
     queue.write_messages(None, "posts", 3, servers="host:9092")
     assert asked == {"format": "kafka", "kafka.bootstrap.servers": "host:9092", "topic": "posts", "saved": True}
+
+
+def test_only_reposted_posts_are_scored(spark, sf0001):
+    plan = trends.most_reposted_complaints(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan
