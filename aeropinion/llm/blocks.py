@@ -93,6 +93,19 @@ def unpacked(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarra
     return (np.concatenate(parts) if parts else np.zeros(0, kind)), np.array([len(x) for x in parts], np.int64)
 
 
+def pressed(numbers: np.ndarray) -> bytes:
+    """A packed array for counts and shares, most of which are alike; hashes don't get smaller by it."""
+    data = numbers.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpressed(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The same as `unpacked` for a column of `pressed` arrays."""
+    parts = [x.as_buffer() for x in column]
+    parts = [np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), codec="zstd"), kind) for x in parts]
+    return (np.concatenate(parts) if parts else np.zeros(0, kind)), np.array([len(x) for x in parts], np.int64)
+
+
 def selected(data: np.ndarray, starts: np.ndarray, keep: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The texts with only the bytes flagged in `keep`."""
     offsets = np.concatenate([[0], np.cumsum(keep)])[starts].astype(np.int32)

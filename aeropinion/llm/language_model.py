@@ -119,24 +119,24 @@ def log_probabilities(docs: DataFrame, min_context: int = 1, block_bytes: int =
 
     def ask_words(texts: pa.Table, _) -> pa.Table:
         c = tokens(texts, shards)
-        parts = [(c.codes[a:b].tobytes(), c.times[a:b].astype(np.int32).tobytes()) for a, b in zip(c.cuts[:-1], c.cuts[1:], strict=True)]
+        parts = [(c.codes[a:b].tobytes(), blocks.pressed(c.times[a:b].astype(np.int32))) for a, b in zip(c.cuts[:-1], c.cuts[1:], strict=True)]
         return pa.table({"block": pa.array([texts["block"][0].as_py()] * shards, pa.int32()), "shard": pa.array(range(shards), pa.int32()),
                          "codes": pa.array([p[0] for p in parts], pa.binary()), "times": pa.array([p[1] for p in parts], pa.binary())})
 
     def counted(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         codes, sizes = blocks.unpacked(asked["codes"], np.uint64)
         kinds, which = np.unique(codes, return_inverse=True)
-        return kinds, which, np.bincount(which, blocks.unpacked(asked["times"], np.int32)[0], len(kinds)), np.cumsum(sizes)[:-1]
+        return kinds, which, np.bincount(which, blocks.unpressed(asked["times"], np.int32)[0], len(kinds)), np.cumsum(sizes)[:-1]
 
     def count_words(asked: pa.Table) -> pa.Table:
         _, which, times, cuts = counted(asked)
-        return answer(asked, 0, [[x.tobytes() for x in np.split(times[which].astype(np.int64), cuts)]], [times.sum(), (times > 0).sum()])
+        return answer(asked, 0, [[blocks.pressed(x) for x in np.split(times[which].astype(np.int64), cuts)]], [times.sum(), (times > 0).sum()])
 
     def known(c: Corpus, told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Training counts of the block's kinds; the shards' totals."""
         told = told.sort_by("shard")
         totals = blocks.unpacked(told["totals"], np.float64)[0].reshape(len(told), -1).sum(0)
-        return blocks.unpacked(told["a"], np.int64)[0], totals
+        return blocks.unpressed(told["a"], np.int64)[0], totals
 
     def pairs(c: Corpus, times: np.ndarray) -> tuple[np.ndarray, ...]:
         """Distinct (context, word) kinds, sorted by the contexts' shards, and which one each chosen token is."""
@@ -156,8 +156,8 @@ def log_probabilities(docs: DataFrame, min_context: int = 1, block_bytes: int =
             if a < b:
                 own, sizes = np.unique(context[a:b], return_counts=True)
                 low = (c.codes & LOW).astype(np.uint32)
-                rows.append((k, low[own].tobytes(), sizes.astype(np.uint32).tobytes(), low[word[a:b]].tobytes(),
-                             number[a:b].astype(np.uint32).tobytes(), rarity[word[a:b]].tobytes()))
+                rows.append((k, low[own].tobytes(), blocks.pressed(sizes.astype(np.uint32)), low[word[a:b]].tobytes(),
+                             blocks.pressed(number[a:b].astype(np.uint32)), blocks.pressed(rarity[word[a:b]])))
         names = ["shard", "contexts", "sizes", "words", "times", "rarity"]
         columns = list(zip(*rows, strict=True)) or [()] * 6
         return pa.table({"block": pa.array([texts["block"][0].as_py()] * len(rows), pa.int32()),
@@ -165,12 +165,12 @@ def log_probabilities(docs: DataFrame, min_context: int = 1, block_bytes: int =
 
     def restaurants(asked: pa.Table) -> tuple:
         contexts, n_contexts = blocks.unpacked(asked["contexts"], np.uint32)
-        sizes = blocks.unpacked(asked["sizes"], np.uint32)[0].astype(np.int64)
+        sizes = blocks.unpressed(asked["sizes"], np.uint32)[0].astype(np.int64)
         words, n_words = blocks.unpacked(asked["words"], np.uint32)
         keys = (np.repeat(contexts, sizes).astype(np.uint64) << np.uint64(32)) | words
         keys, row, which = np.unique(keys, return_index=True, return_inverse=True)
-        customers = np.bincount(which, blocks.unpacked(asked["times"], np.uint32)[0], len(keys))
-        prior = 2.0 ** (blocks.unpacked(asked["rarity"], np.uint8)[0][row] / -4.0)
+        customers = np.bincount(which, blocks.unpressed(asked["times"], np.uint32)[0], len(keys))
+        prior = 2.0 ** (blocks.unpressed(asked["rarity"], np.uint8)[0][row] / -4.0)
         names, house = np.unique(keys >> np.uint64(32), return_inverse=True)
         return keys, which, customers, seated(customers, prior, house, len(names)), names, house, contexts, np.cumsum(n_contexts)[:-1], np.cumsum(n_words)[:-1]
 
@@ -180,28 +180,28 @@ def log_probabilities(docs: DataFrame, min_context: int = 1, block_bytes: int =
         guests = STRENGTH + np.bincount(house, customers, len(names))
         spare = (STRENGTH + DISCOUNT * np.bincount(house, tables, len(names))) / guests
         at = np.searchsorted(names, contexts)
-        return answer(asked, 1, [[x.tobytes() for x in np.split(own, word_cuts)], [x.tobytes() for x in np.split(guests[at].astype(np.float32), context_cuts)],
-                                 [x.tobytes() for x in np.split(spare[at].astype(np.float32), context_cuts)]], [])
+        return answer(asked, 1, [[blocks.pressed(x) for x in np.split(own, word_cuts)], [blocks.pressed(x) for x in np.split(guests[at].astype(np.float32), context_cuts)],
+                                 [blocks.pressed(x) for x in np.split(spare[at].astype(np.float32), context_cuts)]], [])
 
     def to_parent(asked: pa.Table) -> pa.Table:
         keys, _, customers, tables, *_ = restaurants(asked)
         words, which = np.unique(keys & LOW, return_inverse=True)
         rows = list(blocks.split_by(words % np.uint64(shards), words, np.bincount(which, tables, len(words)), np.bincount(which, customers, len(words))))
-        return pa.table({"shard": pa.array([r[0] for r in rows], pa.int32()), **{
-            n: pa.array([r[i].tobytes() for r in rows], pa.binary()) for i, n in ((1, "words"), (2, "tables"), (3, "customers"))}})
+        return pa.table({"shard": pa.array([r[0] for r in rows], pa.int32()), "words": pa.array([r[1].tobytes() for r in rows], pa.binary()),
+                         **{n: pa.array([blocks.pressed(r[i]) for r in rows], pa.binary()) for i, n in ((2, "tables"), (3, "customers"))}})
 
     def parent(asked: pa.Table, sent: pa.Table) -> pa.Table:
         kinds, which, times, cuts = counted(asked)
         words, _ = blocks.unpacked(sent["words"], np.uint64)
         low, place = np.unique(kinds & LOW, return_inverse=True)
         at = np.searchsorted(low, words)
-        change = blocks.unpacked(sent["tables"], np.float64)[0] - blocks.unpacked(sent["customers"], np.float64)[0]
+        change = blocks.unpressed(sent["tables"], np.float64)[0] - blocks.unpressed(sent["customers"], np.float64)[0]
         # Followers in restaurants come as tables, all others as themselves.
         guests = np.where(times > 0, np.maximum(times + np.bincount(at, change, len(low))[place], 1.0), 0.0)
         found = (times > 0).sum()
         tables = seated(np.round(guests), np.full(len(guests), 1 / (found * shards + 1)), np.zeros(len(guests), np.int64), 1)
         own = np.maximum(guests - DISCOUNT * tables, 0.0)
-        return answer(asked, 0, [[x.tobytes() for x in np.split(times[which].astype(np.int64), cuts)], [x.tobytes() for x in np.split(own[which].astype(np.float32), cuts)]],
+        return answer(asked, 0, [[blocks.pressed(x) for x in np.split(times[which].astype(np.int64), cuts)], [blocks.pressed(x) for x in np.split(own[which].astype(np.float32), cuts)]],
                       [times.sum(), found, own.sum(), guests.sum()])
 
     def score(texts: pa.Table, told: pa.Table) -> pa.Table:
@@ -211,13 +211,13 @@ def log_probabilities(docs: DataFrame, min_context: int = 1, block_bytes: int =
         part = told["part"].to_numpy()
         words, followers = told.filter(pa.array(part == 0)).sort_by("shard"), told.filter(pa.array(part == 1)).sort_by("shard")
         times, (n, kinds, own, guests) = known(c, words)
-        basic = (blocks.unpacked(words["b"], np.float32)[0] + (STRENGTH + guests - own) / (kinds + 1)) / (STRENGTH + guests)
+        basic = (blocks.unpressed(words["b"], np.float32)[0] + (STRENGTH + guests - own) / (kinds + 1)) / (STRENGTH + guests)
         p = basic[c.kind]
         chosen, context, _, which = pairs(c, times)
         if len(chosen):
             house = np.unique(context, return_inverse=True)[1]
-            guests_at, spare = (blocks.unpacked(followers[x], np.float32)[0] for x in "bc")
-            p[chosen] = (blocks.unpacked(followers["a"], np.float32)[0] / guests_at[house])[which] + spare[house[which]] * p[chosen]
+            guests_at, spare = (blocks.unpressed(followers[x], np.float32)[0] for x in "bc")
+            p[chosen] = (blocks.unpressed(followers["a"], np.float32)[0] / guests_at[house])[which] + spare[house[which]] * p[chosen]
         base = np.log10((times + 0.5) / (n + 0.5 * (kinds + 1)))
         docs = len(c.held_out)
         return pa.table({"doc_id": texts["doc_id"], "held_out": c.held_out, "n_tokens": np.bincount(c.doc, minlength=docs),

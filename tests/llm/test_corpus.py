@@ -11,10 +11,11 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from aeropinion.llm import (byte_pair, collocations, decontamination, doubling_dedup, language_model, line_chunks,
+from aeropinion.llm import (blocks, byte_pair, collocations, decontamination, doubling_dedup, language_model, line_chunks,
                             near_copies, periodic_runs, quality_rules, run_index, sharding, url_filter, winnowing)
 from aeropinion.sources.tables import read_table
 
@@ -254,6 +255,15 @@ def test_language_model(docs, texts):
     assert sum(got[i].score for i in held) > sum(got[i].base_score for i in held)
 
 
+def test_counts_travel_small():
+    counts = np.ones(10_000, np.uint32)
+    counts[::50] = 7
+    rows = pa.chunked_array([pa.array([blocks.pressed(counts), blocks.pressed(counts[:0]), blocks.pressed(counts[:3])], pa.binary())])
+    numbers, lengths = blocks.unpressed(rows, np.uint32)
+    assert numbers.tolist() == [*counts, *counts[:3]] and lengths.tolist() == [10_000, 0, 3]
+    assert len(blocks.pressed(counts)) < len(counts) / 10
+
+
 def test_rare_words_foretell_what_follows(spark):
     pairs = spark.createDataFrame([(i, f"left{i % 50} right{i % 50}") for i in range(500)], "doc_id long, text string")
     held = [r for r in language_model.log_probabilities(pairs).collect() if r.held_out and r.n_known == 3]
