@@ -11,7 +11,7 @@ share costs its shard one entry per block.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from aeropinion.llm.hashing import CHUNK
 
 BLOCK_BYTES = 4 << 20
+ROWS_AT_ONCE = 500
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -50,6 +53,25 @@ def ask_and_answer(blocks: DataFrame, answers: DataFrame | None, work, schema: s
     return held.cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
+def freeing(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """`run` for `mapInArrow`, after which the worker process gives back the memory that Arrow has set aside.
+
+    Worker processes live on between tasks, and several may wait beside one executor.
+    """
+    def freed(batches: Batches) -> Batches:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return freed
+
+
+def in_parts(batches: Batches, rows: int = ROWS_AT_ONCE) -> Batches:
+    """The batches in parts of at most `rows` rows, so that few texts at a time are held as Python objects."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def as_arrays(texts: pa.Table, end: bytes = b"") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids (null: the largest), the joined UTF-8 bytes, each text followed by `end`, and where each text begins (one more entry: the end)."""
     ids = texts["doc_id"]

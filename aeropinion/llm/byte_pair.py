@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeropinion.llm.blocks import freeing, in_parts
+
 CACHED_WORDS = 100_000  # about 20 MB
 
 
@@ -130,13 +132,13 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _vocabulary(file.value)
         try:
-            for batch in batches:
+            for batch in in_parts(batches):
                 ids = [pairs.encode(text or "") for text in batch["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
         finally:
             pairs.forget()
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens bigint, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(freeing(run), f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens bigint, ids binary")
 
 
 def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
@@ -145,12 +147,12 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = _vocabulary(file.value).strings
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [" ".join(strings[np.frombuffer(x, "<u4")]) for x in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in tokens.dtypes)
-    return tokens.mapInArrow(run, f"{kinds}, text string")
+    return tokens.mapInArrow(freeing(run), f"{kinds}, text string")
 
 
 def _read(spark: SparkSession, path: str) -> str:

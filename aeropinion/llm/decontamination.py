@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeropinion.llm.blocks import freeing, in_parts
+
 # Letters lower-cased, digits and all bytes of non-ASCII characters kept, the rest a space.
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -95,7 +97,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         trie = spark.sparkContext.broadcast(_automaton([(r.item_id, r.text) for r in share.select("item_id", "text").collect()], window))
 
         def scan(batches: Iterator[pa.RecordBatch], trie=trie, final=i == passes - 1) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_parts(batches):
                 texts, rows = batch["text"].to_pylist(), []
                 before = zip(batch["ranges"].to_pylist(), batch["items"].to_pylist(), strict=True)
                 for text, (ranges, items) in zip(texts, before, strict=True):
@@ -113,7 +115,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
         last = "n_hit bigint, items array<string>, spans array<struct<start:bigint,end:bigint>>"
         more = "ranges array<struct<start:bigint,end:bigint>>, items array<string>"
-        found = found.mapInArrow(scan, f"doc_id {kind}, n_words bigint, {last}" if i == passes - 1 else f"doc_id {kind}, text string, n_words bigint, {more}")
+        found = found.mapInArrow(freeing(scan), f"doc_id {kind}, n_words bigint, {last}" if i == passes - 1 else f"doc_id {kind}, text string, n_words bigint, {more}")
     return found
 
 

@@ -172,7 +172,7 @@ def _links(members: DataFrame, value: str, slices: Column, alike: Callable[[list
             flat = ids.flatten()
             yield pa.RecordBatch.from_arrays([flat.take(pa.array(side, pa.int64())) for side in ends], ["a", "b"])
 
-    return met.filter(F.size("met") > 1).select(F.col("met.doc_id").alias("ids"), F.col(f"met.{value}").alias("held")).mapInArrow(run, f"a {kind}, b {kind}")
+    return met.filter(F.size("met") > 1).select(F.col("met.doc_id").alias("ids"), F.col(f"met.{value}").alias("held")).mapInArrow(blocks.freeing(run), f"a {kind}, b {kind}")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -241,14 +241,14 @@ def text_groups(docs: DataFrame, similarity: float = 0.8, size: int = 5) -> Data
     shared_dir(docs.sparkSession)
     kind = "bigint"
     docs = docs.select(_text_id().alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    drawn = docs.mapInArrow(lambda batches: _sketch(batches, size), f"doc_id {kind}, sketch binary").withColumn("code", F.xxhash64("sketch")).checkpoint()
+    drawn = docs.mapInArrow(blocks.freeing(lambda batches: _sketch(batches, size)), f"doc_id {kind}, sketch binary").withColumn("code", F.xxhash64("sketch")).checkpoint()
     merged = drawn.groupBy("code").agg(F.min("doc_id").alias("doc_id"))
     alone = drawn.join(merged, ["code", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
     keys = F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // BAND - 1)), lambda i: F.xxhash64(i, F.substring("sketch", i * 4 * BAND + 1, F.lit(4 * BAND))))
     members = alone.select("doc_id", F.explode(keys).alias("key"))
     crowded = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     # A byte of each coordinate will do: chance agreement only adds texts to compare.
-    short = alone.select("doc_id", "sketch").mapInArrow(_shortened, f"doc_id {kind}, short binary")
+    short = alone.select("doc_id", "sketch").mapInArrow(blocks.freeing(_shortened), f"doc_id {kind}, short binary")
     # Four standard deviations below what the wanted similarity gives.
     least = COORDINATES * similarity - 4 * (COORDINATES * similarity * (1 - similarity)) ** 0.5
     likely = _links(members.join(crowded, "key").join(short, "doc_id"), "short", F.ceil(F.col("n") / ROOM), lambda held: _alike_sketches(held, least))

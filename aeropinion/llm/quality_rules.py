@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeropinion.llm.blocks import freeing, in_parts
+
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_distinct", "n_lines"]
 _BREAKS = b" \t\n\x0b\x0c\r"
 _NOT_SYMBOLS = bytes(sorted({*range(256)} - {*b"#*$%&|<>"}))
@@ -59,12 +61,12 @@ def statistics(docs: DataFrame) -> DataFrame:
     texts have none; their ratios are null, and no rule applies to them.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             counts = np.array([_counts(text) for text in batch["row"].field("text").to_pylist()], np.int64).reshape(-1, len(_COUNTS))
             yield pa.RecordBatch.from_arrays([batch["row"], *(pa.array(counts[:, i]) for i in range(len(_COUNTS)))], ["row", *_COUNTS])
 
     rows = docs.select(F.struct("*").alias("row"))
-    counts = rows.mapInArrow(run, ", ".join([f"row {rows.dtypes[0][1]}", *(f"{c} bigint" for c in _COUNTS)]))
+    counts = rows.mapInArrow(freeing(run), ", ".join([f"row {rows.dtypes[0][1]}", *(f"{c} bigint" for c in _COUNTS)]))
     return counts.withColumns({name: F.when(F.col("n_words") > 0, F.col(part) / F.col(whole)) for name, (part, whole) in RATIOS.items()})
 
 

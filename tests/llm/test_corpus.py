@@ -229,6 +229,38 @@ def test_benchmark_text_by_brute_force(docs, texts, spark):
         assert (got[i].n_words, got[i].n_hit, got[i]["items"]) == (len(w), len(hit), sorted(found))
 
 
+def resident_mb() -> float:
+    with open("/proc/self/statm", encoding="ascii") as file:
+        return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+
+def test_a_worker_gives_back_memory_after_its_task():
+    def copies(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays([batch["text"]] * 2)], ["text"])
+
+    texts = pa.RecordBatch.from_arrays([pa.array(["made up " * 100] * 1000)], ["text"])
+    before = resident_mb()
+    assert sum(len(batch) for batch in blocks.freeing(copies)(texts for _ in range(100))) == 200_000
+    held = [*copies(texts for _ in range(100))]
+    del held
+    assert sum(len(batch) for batch in blocks.freeing(copies)(iter([texts]))) == 2000
+    assert resident_mb() - before < 40
+
+
+def test_texts_are_taken_in_parts(spark):
+    """Texts made up for the test, more than are taken at once and all in one batch."""
+    texts = {i: f"word{i % 7} and {i} more" for i in range(2 * blocks.ROWS_AT_ONCE + 3)}
+    docs = spark.createDataFrame([(i, t) for i, t in texts.items()], "doc_id long, text string").coalesce(1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    bench = spark.createDataFrame([("q", "and 700 more")], "item_id string, text string")
+    assert max(map(len, blocks.in_parts(iter([pa.RecordBatch.from_arrays([pa.array(texts)], ["doc_id"])])))) == blocks.ROWS_AT_ONCE
+    assert {i: r.text.replace(" ", "").replace("</w>", "") for i, r in by_id(byte_pair.decode(byte_pair.encode(docs, path), path)).items()} == {
+        i: t.replace(" ", "") for i, t in texts.items()}
+    assert {r.row.doc_id: (r.row.text, r.n_words) for r in quality_rules.statistics(docs).collect()} == {i: (t, 4) for i, t in texts.items()}
+    assert [i for i, r in by_id(decontamination.find_benchmark_text(docs, bench)).items() if r.n_hit] == [700]
+
+
 def test_byte_pairs_equal_the_library(docs, texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
