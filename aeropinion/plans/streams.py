@@ -354,7 +354,9 @@ def _index_posts(spark: SparkSession, root: str, index: str, runs: list[tuple[Da
             changes = J.index_changes(batch, watch_terms, lexicon, model)
             search_index.write_index(changes, index, "status_id", batch_id, version_col="received_at", run=run_name(run))
 
-        _finish(J.run_available(posts, f"{run}/checkpoint", for_each_batch=write))
+        # A micro-batch has all columns of its stream, so those not needed are left out before.
+        needed = posts.select("status_id", "received_at", "lang", "text")
+        _finish(J.run_available(needed, f"{run}/checkpoint", for_each_batch=write))
 
 
 def enrich_stream_to_index(spark: SparkSession, root: str, index: str | None = None, source: DataFrame | None = None,

@@ -50,10 +50,12 @@ def index_changes(batch: DataFrame, watch_terms: DataFrame | Terms, lexicon: Dat
 
     English brand posts get sentiment, cleaned text and predicted complaint code;
     all others are marked as deleted, as an earlier delivery may have qualified.
-    Each delivery is tagged once, and only the text of wanted ones is scored.
+    Each delivery is tagged once, and only the text of wanted ones is scored. Texts in
+    other languages are dropped at once, so they are neither shuffled nor tagged.
     """
-    posts = with_brands(current_deliveries(batch, ["lang", "text"]), watch_terms)
-    wanted = (F.col("lang") == "en") & (F.col("text") != "") & (F.size("brands") > 0)
+    english_text = F.when(F.col("lang") == "en", F.col("text"))
+    posts = with_brands(current_deliveries(batch.withColumn("text", english_text), ["text"]), watch_terms)
+    wanted = (F.col("text") != "") & (F.size("brands") > 0)
     flagged = posts.withColumn(DELETED, ~F.coalesce(wanted, F.lit(False))).select(
         "status_id", "received_at", DELETED, F.when(~F.col(DELETED), F.col("text")).alias("text"))
     scored = with_sentiment(flagged, lexicon)

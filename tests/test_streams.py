@@ -7,8 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from aeropinion.operators import brands
 from aeropinion.plans import posts, streams
 from aeropinion.sources.tables import read_table
+from aeropinion.streaming import jobs
 
 
 def split_folder(spark, src, n_files=3):
@@ -63,3 +65,16 @@ def test_search_index_is_idempotent(spark, sf0001):
     docs = posts.english_brand_posts(spark, sf0001).count()
     from aeropinion.plans.connectors import sink_search_index
     assert sink_search_index(spark, sf0001).count() == docs
+
+
+def test_the_index_takes_only_english_texts_to_tagging(spark, monkeypatch):
+    """Deliveries made up for the test; the second post is sent again in another language."""
+    tagged = []
+    monkeypatch.setattr(jobs, "with_brands", lambda posts, terms: tagged.append(posts) or brands.with_brands(posts, terms))
+    monkeypatch.setattr(jobs, "with_sentiment", lambda posts, lexicon: posts.withColumn("sentiment", F.lit(None).cast("string")))
+    monkeypatch.setattr(jobs.C, "predict", lambda model, posts, codes: posts.withColumn("prediction", F.lit(0.0)))
+    rows = [(1, 10, "en", "delta is late"), (2, 10, "en", "delta again"), (2, 20, "fr", "delta encore"), (3, 10, None, "delta"), (4, 10, "en", "hello")]
+    batch = spark.createDataFrame(rows, "status_id long, at long, lang string, text string").withColumn("received_at", F.timestamp_seconds("at")).drop("at")
+    changes = jobs.index_changes(batch, [("Delta", ("delta",))], None, None)
+    assert {r.status_id: (r[jobs.DELETED], r.text) for r in changes.collect()} == {1: (False, "delta is late"), 2: (True, None), 3: (True, None), 4: (True, None)}
+    assert {r.status_id: r.text for r in tagged[0].collect()} == {1: "delta is late", 2: None, 3: None, 4: "hello"}
