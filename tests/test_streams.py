@@ -8,9 +8,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from aeropinion.operators import brands
-from aeropinion.plans import posts, streams
+from aeropinion.plans import connectors, posts, streams
 from aeropinion.sources.tables import read_table
 from aeropinion.streaming import jobs
+from tests.oracle import assert_same, duck
 
 
 def split_folder(spark, src, n_files=3):
@@ -67,6 +68,23 @@ def test_search_index_is_idempotent(spark, sf0001):
     assert sink_search_index(spark, sf0001).count() == docs
 
 
+def test_documents_loaded_twice_are_scored_once(spark, odd_dir, monkeypatch):
+    """Also with empty texts and repeated posts."""
+    scored, documents = spark.sparkContext.accumulator(0), connectors.index_documents
+
+    def count(row):
+        scored.add(1)
+        return row
+
+    def counted(*args):
+        docs = documents(*args)
+        return spark.createDataFrame(docs.rdd.map(count), docs.schema)
+
+    monkeypatch.setattr(connectors, "index_documents", counted)
+    n = assert_same(connectors.sink_search_index(spark, odd_dir), duck(odd_dir), connectors.SINK_SEARCH_INDEX_SQL)
+    assert n and scored.value == n
+
+
 def test_the_index_takes_only_english_texts_to_tagging(spark, monkeypatch):
     """Deliveries made up for the test; the second post is sent again in another language."""
     tagged = []
