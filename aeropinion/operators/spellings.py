@@ -60,16 +60,21 @@ def similar_words(words: DataFrame, keys: DataFrame) -> DataFrame:
     return possible.filter(near).select("form", "brand").distinct()
 
 
-def possible_forms(keys: DataFrame) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Cheap tests that a word may be like a key, and that two joined words are one; keys too many to inline let all pass."""
+def possible_forms(keys: DataFrame) -> tuple[Callable[[Column], Column], Callable[[Column, Column], Column]]:
+    """Cheap tests that a word may be like a key, and that two words in a row make one; keys too many to inline let all pass.
+
+    Words are joined only if the first one starts as a key does, which few do.
+    """
     try:
         known = sorted({r.key for r in collect_bounded(keys, MAX_INLINE_WATCH_TERMS, "brand keys")})
     except LookupTooLarge:
-        return lambda word: F.lit(True), lambda joined: F.lit(True)
+        return lambda word: F.lit(True), lambda first, second: second.isNotNull()
     if not known:
-        return lambda word: F.lit(False), lambda joined: F.lit(False)
+        return lambda word: F.lit(False), lambda first, second: F.lit(False)
     ends = "|".join(sorted({end for key in known for end in (key[:3], key[-3:])}))
-    return lambda word: (F.length(word) >= MIN_KEY_LENGTH - 1) & word.rlike(ends), lambda joined: joined.isin(known)
+    starts = sorted({key[:n] for key in known for n in (1, 2, 3)})
+    return (lambda word: (F.length(word) >= MIN_KEY_LENGTH - 1) & word.rlike(ends),
+            lambda first, second: F.substring(first, 1, 3).isin(starts) & F.concat(first, second).isin(known))
 
 
 def missed_spellings(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
@@ -81,14 +86,13 @@ def missed_spellings(posts: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """
     shared_dir(posts.sparkSession)
     keys = brand_keys(watch_terms)
-    like_a_key, makes_a_key = possible_forms(keys)
+    like_a_key, make_a_key = possible_forms(keys)
     texts = with_brands(posts, watch_terms).select("brands", folded("text").alias("text"))
     words = texts.select("brands", folded_words("text").alias("words"))
     single = F.transform(F.filter("words", like_a_key), lambda w: F.struct(w.alias("form"), w.alias("spelling"), F.lit(False).alias("pair")))
     following = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
-    double = F.filter(F.zip_with("words", following, lambda a, b: F.struct(
-        F.concat(a, b).alias("form"), F.concat(a, F.lit(" "), b).alias("spelling"), F.lit(True).alias("pair"))),
-        lambda p: p["form"].isNotNull() & makes_a_key(p["form"]))
+    double = F.array_compact(F.zip_with("words", following, lambda a, b: F.when(make_a_key(a, b), F.struct(
+        F.concat(a, b).alias("form"), F.concat(a, F.lit(" "), b).alias("spelling"), F.lit(True).alias("pair")))))
     found = words.select("brands", F.explode(F.array_distinct(F.concat(single, double))).alias("w")).select("brands", "w.*")
     counts = found.groupBy("brands", "form", "spelling", "pair").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     known = similar_words(counts.filter("NOT pair").select("form").distinct(), keys).withColumn("pair", F.lit(False)) \

@@ -11,9 +11,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from aeropinion.operators.influence import account_influence
-from aeropinion.operators.spellings import missed_spellings
+from aeropinion.operators.spellings import missed_spellings, possible_forms
 from aeropinion.plans import choices, corpus, posts, training, trends
 from aeropinion.sources.tables import read_table
 
@@ -104,6 +105,25 @@ def test_spellings_made_up_for_the_test(spark):
     assert got == {("S", "skylark"): 2, ("S", "myskylarks"): 1, ("S", "kylark"): 1, ("S", "sky lark"): 1}
 
 
+def test_spellings_in_two_words(spark):
+    """Texts made up for the test; the long watch list is not inlined."""
+    texts = ["s kylark", "skylar k", "sky lark sky lark", "the sky", "lark", None, "", "sky lar k"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "status_id long, text string")
+    terms = spark.createDataFrame([("Skylark", "S")], "term string, brand string")
+    many = terms.union(spark.range(1500).selectExpr("concat('qqqqqqqq', id) AS term", "'Q' AS brand"))
+    want = {"kylark": 1, "s kylark": 1, "skylar": 1, "skylar k": 1, "sky lark": 1}
+    for watched in (terms, many):
+        assert {r.spelling: r.n_posts for r in missed_spellings(rows, watched).collect()} == want
+
+
+def test_words_are_joined_only_after_the_start_of_a_key(spark):
+    _, make_a_key = possible_forms(spark.createDataFrame([("S", "skylark")], "brand string, key string"))
+    pairs = spark.createDataFrame([("sky", "lark"), ("sky", "late"), ("late", "lark"), ("sky", None)], "a string, b string")
+    assert [r[0] for r in pairs.select(make_a_key(F.col("a"), F.col("b"))).collect()] == [True, False, False, None]
+    unread = F.raise_error(F.lit("joined")).cast("string")
+    assert [r[0] for r in pairs.filter("a = 'late'").select(make_a_key(F.col("a"), unread)).collect()] == [False]
+
+
 def test_complaint_alerts(spark, sf0001):
     settings = f"{tempfile.mkdtemp(prefix='run-')}/settings"
     rows = choices.tune_complaint_alerts(spark, sf0001, settings=settings).collect()
